@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartonyard.operators import orders
 from cartonyard.operators import receiving as rcv
 from cartonyard.operators import stock
 from cartonyard.sources.tables import Warehouse
@@ -193,3 +194,62 @@ def close_merged_receipts(spark: SparkSession, root: str, as_of: str = MERGE_DAY
 def split_merged_cartons(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
     w, lines, members, replan = _merged(spark, root, as_of)
     return rcv.split_merged_cartons(members, replan, lines, w.cartons)
+
+
+# --- order plans -------------------------------------------------------------
+
+PLAN_AS_OF = "2022-07-06"
+HISTORY_PO = "@QRT22040031"
+HISTORY_PART = "1800-00004"
+
+
+def assign_order_group(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return orders.assign_order_group(w.plan_lines, w.grouping_rules)
+
+
+def assign_zone(spark: SparkSession, root: str) -> DataFrame:
+    return orders.assign_zone(_wh(spark, root).plan_lines)
+
+
+def shipping_terms(spark: SparkSession, root: str) -> DataFrame:
+    return orders.shipping_terms(_wh(spark, root).plan_lines)
+
+
+def plans_due(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF) -> DataFrame:
+    return orders.plans_due(_wh(spark, root).plan_lines, as_of)
+
+
+def order_headers(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF) -> DataFrame:
+    w = _wh(spark, root)
+    return orders.order_headers(w.plan_lines, w.grouping_rules, as_of)
+
+
+def order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_lines(_wh(spark, root).plan_lines)
+
+
+def number_invoices(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF) -> DataFrame:
+    w = _wh(spark, root)
+    return orders.number_invoices(orders.order_headers(w.plan_lines, w.grouping_rules, as_of), w.consignee_book)
+
+
+def derive_consignees(spark: SparkSession, root: str) -> DataFrame:
+    return orders.derive_consignees(_wh(spark, root).plan_lines)
+
+
+def publish_order_plans(spark: SparkSession, root: str) -> DataFrame:
+    return orders.publish_order_plans(_wh(spark, root).plan_lines)
+
+
+def plan_history(spark: SparkSession, root: str, pono: str = HISTORY_PO, partno: str = HISTORY_PART) -> DataFrame:
+    return orders.plan_history(_wh(spark, root).plan_lines, pono, partno)
+
+
+def part_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return orders.part_dimensions(_wh(spark, root).plan_lines)
+
+
+def classify_parts(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return orders.classify_parts(w.cartons, w.plan_lines, w.receipt_rows)
