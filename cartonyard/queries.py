@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartonyard.operators import orders
 from cartonyard.operators import receiving as rcv
+from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
+from cartonyard.sources import edi
 from cartonyard.sources.tables import Warehouse
 
 # Default parameters of the named queries.
@@ -253,3 +255,50 @@ def part_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def classify_parts(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return orders.classify_parts(w.cartons, w.plan_lines, w.receipt_rows)
+
+
+# --- packing lists -------------------------------------------------------------
+
+TICKET_AS_OF = "2022-12-31"
+
+
+def _matched(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return ship.matched_rows(ship.clean_packing_list(w.packing_rows), w.plan_lines)
+
+
+def clean_packing_list(spark: SparkSession, root: str) -> DataFrame:
+    return ship.clean_packing_list(_wh(spark, root).packing_rows)
+
+
+def match_packing_list(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return ship.match_packing_list(ship.clean_packing_list(w.packing_rows), w.plan_lines)
+
+
+def build_pallets(spark: SparkSession, root: str) -> DataFrame:
+    pallets, _ = ship.build_pallets(_matched(spark, root))
+    return pallets
+
+
+def issue_tickets(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = 1) -> DataFrame:
+    return ship.issue_tickets(_matched(spark, root), as_of, seed).select(
+        "ticket_no", "invoice", "label", "source_file", "row_no", "seq")
+
+
+# --- landed EDI files --------------------------------------------------------------
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return edi.file_manifest(_wh(spark, root).landed_files)
+
+
+def ingest_edi_files(spark: SparkSession, root: str) -> DataFrame:
+    return edi.ingest_edi_files(_wh(spark, root).landed_files)
+
+
+def parse_order_plans(spark: SparkSession, root: str) -> DataFrame:
+    return edi.parse_order_plans(_wh(spark, root).landed_files)
+
+
+def parse_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return edi.parse_receipts(_wh(spark, root).landed_files)
