@@ -8,14 +8,19 @@ operator modules; these functions only choose inputs and parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartonyard.operators import orders
 from cartonyard.operators import receiving as rcv
+from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
 from cartonyard.sources import edi
-from cartonyard.sources.tables import Warehouse
+from cartonyard.sources.tables import Warehouse, table_path
+from cartonyard.streaming import edi_files as stream_edi
+from cartonyard.streaming import scans as stream_scans
 
 # Default parameters of the named queries.
 MERGE_DAY = "2021-11-10"
@@ -302,3 +307,56 @@ def parse_order_plans(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_receipts(spark: SparkSession, root: str) -> DataFrame:
     return edi.parse_receipts(_wh(spark, root).landed_files)
+
+
+# --- scans and streams -------------------------------------------------------------
+
+PURGE_AS_OF = "2022-12-28"
+
+
+def _state(spark: SparkSession, job: str, root: str, *params) -> str:
+    import hashlib
+    from cartonyard.session import state_folder
+    key = hashlib.sha1("|".join([os.path.abspath(root), *map(str, params)]).encode()).hexdigest()[:16]
+    return state_folder(spark, job, key)
+
+
+def purge_scan_events(spark: SparkSession, root: str, as_of: str = PURGE_AS_OF) -> DataFrame:
+    return scans.purge_scan_events(_wh(spark, root).scan_events, as_of)
+
+
+def carton_changes(spark: SparkSession, root: str, shelf_only: bool = False) -> DataFrame:
+    """Changes between the carton table and the same table with the scans applied."""
+    w = _wh(spark, root)
+    before = w.cartons.select("runningno", "partno", "shelve", "is_check")
+    after = scans.apply_scans(w.cartons, w.scan_events).select("runningno", "partno", "shelve", "is_check")
+    return scans.carton_changes(before, after, shelf_only=shelf_only)
+
+
+def carton_mirror_run(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    state = _state(spark, "carton_mirror", root)
+    return stream_scans.carton_mirror_run(spark, table_path(root, "scan_events"), w.cartons, state)
+
+
+def scan_counts(spark: SparkSession, root: str, width: str = "1 hour", lateness: str = "4 days") -> DataFrame:
+    state = _state(spark, "scan_counts", root, width, lateness)
+    return stream_scans.scan_counts_stream(spark, table_path(root, "scan_events"), state, width, lateness)
+
+
+def stream_carton_tracking(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    state = _state(spark, "carton_tracking", root)
+    return stream_scans.stream_carton_tracking(spark, table_path(root, "scan_events"), w.cartons, state)
+
+
+def stream_receipt_progress(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    state = _state(spark, "receipt_progress", root)
+    return stream_scans.stream_receipt_progress(spark, table_path(root, "scan_events"), w.cartons,
+                                                rcv.load_receipts(w.receipt_rows), state)
+
+
+def stream_edi_files(spark: SparkSession, root: str) -> DataFrame:
+    state = _state(spark, "edi_files", root)
+    return stream_edi.stream_edi_files(spark, table_path(root, "landed_files"), state)
