@@ -17,6 +17,7 @@ from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
+from cartonyard.plans import jobs
 from cartonyard.sources import edi
 from cartonyard.sources.tables import Warehouse, table_path
 from cartonyard.streaming import edi_files as stream_edi
@@ -360,3 +361,35 @@ def stream_receipt_progress(spark: SparkSession, root: str) -> DataFrame:
 def stream_edi_files(spark: SparkSession, root: str) -> DataFrame:
     state = _state(spark, "edi_files", root)
     return stream_edi.stream_edi_files(spark, table_path(root, "landed_files"), state)
+
+
+# --- jobs --------------------------------------------------------------------------
+
+SEED = 1
+
+
+def inbound_receiving_run(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
+    w = _wh(spark, root)
+    return jobs.inbound_receiving_run(spark, w.receipt_rows, w.cartons, as_of,
+                                      _state(spark, "inbound_receiving", root, as_of))
+
+
+def order_generation_run(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF) -> DataFrame:
+    w = _wh(spark, root)
+    return jobs.order_generation_run(spark, w.plan_lines, w.grouping_rules, as_of,
+                                     _state(spark, "order_generation", root, as_of))
+
+
+def packing_invoice_run(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED) -> DataFrame:
+    w = _wh(spark, root)
+    return jobs.packing_invoice_run(spark, w.packing_rows, w.plan_lines, as_of, seed,
+                                    _state(spark, "packing_invoice", root, as_of, seed))
+
+
+def stocktake_run(spark: SparkSession, root: str, snap_date: str = SNAP_DATE) -> DataFrame:
+    w = _wh(spark, root)
+    folder = _state(spark, "stocktake", root, snap_date)
+    history = os.path.join(os.path.dirname(os.path.dirname(folder)), "stocktake_history",
+                           os.path.basename(_state(spark, "stocktake", root)))
+    return jobs.stocktake_run(spark, w.stocktake_counts, w.partner_book, w.partner_serials, w.cartons,
+                              snap_date, folder, history)
