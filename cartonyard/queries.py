@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartonyard.operators import invoices as inv
+from cartonyard.operators import notices
 from cartonyard.operators import orders
 from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
@@ -393,3 +395,64 @@ def stocktake_run(spark: SparkSession, root: str, snap_date: str = SNAP_DATE) ->
                            os.path.basename(_state(spark, "stocktake", root)))
     return jobs.stocktake_run(spark, w.stocktake_counts, w.partner_book, w.partner_serials, w.cartons,
                               snap_date, folder, history)
+
+
+# --- invoices and notices ------------------------------------------------------------
+
+def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED) -> dict:
+    """The packing-list invoices and everything built from them, as DataFrames."""
+    w = _wh(spark, root)
+    matched = _matched(spark, root)
+    iplans = inv.invoice_plans(matched, w.plan_lines)
+    built = inv.orders_from_packing_list(iplans, w.consignee_book)
+    pallets, pallet_lines = ship.build_pallets(matched)
+    tickets = ship.issue_tickets(matched, as_of, seed)
+    specs = inv.pallet_specs(pallet_lines, iplans, inv.packing_sizes(w.packing_rows))
+    return {"tables": w, "matched": matched, "iplans": iplans, **built, "pallets": pallets,
+            "pallet_lines": pallet_lines, "tickets": tickets, "specs": specs,
+            "pack_details": inv.issue_pack_details(tickets, iplans)}
+
+
+def orders_from_packing_list(spark: SparkSession, root: str) -> DataFrame:
+    return invoice_state(spark, root)["invoices"]
+
+
+def issue_headers(spark: SparkSession, root: str) -> DataFrame:
+    s = invoice_state(spark, root)
+    return inv.issue_headers(s["invoices"], s["order_lines"])
+
+
+def issue_lines(spark: SparkSession, root: str) -> DataFrame:
+    return inv.issue_lines(invoice_state(spark, root)["order_lines"])
+
+
+def issue_pallets(spark: SparkSession, root: str) -> DataFrame:
+    s = invoice_state(spark, root)
+    return inv.issue_pallets(s["pallets"], s["specs"])
+
+
+def issue_pack_details(spark: SparkSession, root: str) -> DataFrame:
+    return invoice_state(spark, root)["pack_details"]
+
+
+def stamp_plans(spark: SparkSession, root: str) -> DataFrame:
+    s = invoice_state(spark, root)
+    return inv.stamp_plans(s["tables"].plan_lines, inv.issue_headers(s["invoices"], s["order_lines"]))
+
+
+def dimension_runs(spark: SparkSession, root: str) -> DataFrame:
+    return notices.dimension_runs(invoice_state(spark, root)["specs"])
+
+
+def dimension_groups(spark: SparkSession, root: str) -> DataFrame:
+    s = invoice_state(spark, root)
+    return notices.dimension_groups(s["specs"], s["tickets"])
+
+
+def link_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses kept in the consignee book, linked to the consignees seen on plans."""
+    from pyspark.sql import functions as F
+    w = _wh(spark, root)
+    sheet = w.consignee_book.select(F.monotonically_increasing_id().alias("row_no"), "cust_code", "cust_name",
+                                    "address")
+    return inv.link_addresses(sheet, orders.derive_consignees(w.plan_lines))

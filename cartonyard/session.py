@@ -16,10 +16,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[8]", app: str = "cartonyard",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int = 8, driver_memory: str = "12g", **conf: str) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    In local mode the driver is the only JVM, so its heap is the memory knob.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
