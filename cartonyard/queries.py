@@ -317,11 +317,18 @@ def parse_receipts(spark: SparkSession, root: str) -> DataFrame:
 PURGE_AS_OF = "2022-12-28"
 
 
-def _state(spark: SparkSession, job: str, root: str, *params) -> str:
+def _state(spark: SparkSession, job: str, root: str, *params, run_id: str | None = None) -> str:
+    """The state folder of one run of ``job`` over ``root`` with ``params``.
+
+    Each call is a new run unless ``run_id`` names an earlier one to resume,
+    so state left by another run (or another version of the code) is never
+    picked up by accident.
+    """
     import hashlib
+    import uuid
     from cartonyard.session import state_folder
     key = hashlib.sha1("|".join([os.path.abspath(root), *map(str, params)]).encode()).hexdigest()[:16]
-    return state_folder(spark, job, key)
+    return state_folder(spark, job, f"{key}/{run_id or uuid.uuid4().hex}")
 
 
 def purge_scan_events(spark: SparkSession, root: str, as_of: str = PURGE_AS_OF) -> DataFrame:
@@ -336,32 +343,33 @@ def carton_changes(spark: SparkSession, root: str, shelf_only: bool = False) ->
     return scans.carton_changes(before, after, shelf_only=shelf_only)
 
 
-def carton_mirror_run(spark: SparkSession, root: str) -> DataFrame:
+def carton_mirror_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
-    state = _state(spark, "carton_mirror", root)
+    state = _state(spark, "carton_mirror", root, run_id=run_id)
     return stream_scans.carton_mirror_run(spark, table_path(root, "scan_events"), w.cartons, state)
 
 
-def scan_counts(spark: SparkSession, root: str, width: str = "1 hour", lateness: str = "4 days") -> DataFrame:
-    state = _state(spark, "scan_counts", root, width, lateness)
+def scan_counts(spark: SparkSession, root: str, width: str = "1 hour", lateness: str = "4 days",
+                run_id: str | None = None) -> DataFrame:
+    state = _state(spark, "scan_counts", root, width, lateness, run_id=run_id)
     return stream_scans.scan_counts_stream(spark, table_path(root, "scan_events"), state, width, lateness)
 
 
-def stream_carton_tracking(spark: SparkSession, root: str) -> DataFrame:
+def stream_carton_tracking(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
-    state = _state(spark, "carton_tracking", root)
+    state = _state(spark, "carton_tracking", root, run_id=run_id)
     return stream_scans.stream_carton_tracking(spark, table_path(root, "scan_events"), w.cartons, state)
 
 
-def stream_receipt_progress(spark: SparkSession, root: str) -> DataFrame:
+def stream_receipt_progress(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
-    state = _state(spark, "receipt_progress", root)
+    state = _state(spark, "receipt_progress", root, run_id=run_id)
     return stream_scans.stream_receipt_progress(spark, table_path(root, "scan_events"), w.cartons,
                                                 rcv.load_receipts(w.receipt_rows), state)
 
 
-def stream_edi_files(spark: SparkSession, root: str) -> DataFrame:
-    state = _state(spark, "edi_files", root)
+def stream_edi_files(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    state = _state(spark, "edi_files", root, run_id=run_id)
     return stream_edi.stream_edi_files(spark, table_path(root, "landed_files"), state)
 
 
@@ -370,31 +378,34 @@ def stream_edi_files(spark: SparkSession, root: str) -> DataFrame:
 SEED = 1
 
 
-def inbound_receiving_run(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
+def inbound_receiving_run(spark: SparkSession, root: str, as_of: str = MERGE_DAY,
+                          run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
     return jobs.inbound_receiving_run(spark, w.receipt_rows, w.cartons, as_of,
-                                      _state(spark, "inbound_receiving", root, as_of))
+                                      _state(spark, "inbound_receiving", root, as_of, run_id=run_id))
 
 
-def order_generation_run(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF) -> DataFrame:
+def order_generation_run(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF,
+                         run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
     return jobs.order_generation_run(spark, w.plan_lines, w.grouping_rules, as_of,
-                                     _state(spark, "order_generation", root, as_of))
+                                     _state(spark, "order_generation", root, as_of, run_id=run_id))
 
 
-def packing_invoice_run(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED) -> DataFrame:
+def packing_invoice_run(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED,
+                        run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
     return jobs.packing_invoice_run(spark, w.packing_rows, w.plan_lines, as_of, seed,
-                                    _state(spark, "packing_invoice", root, as_of, seed))
+                                    _state(spark, "packing_invoice", root, as_of, seed, run_id=run_id))
 
 
-def stocktake_run(spark: SparkSession, root: str, snap_date: str = SNAP_DATE) -> DataFrame:
+def stocktake_run(spark: SparkSession, root: str, snap_date: str = SNAP_DATE, run_id: str | None = None,
+                  history: str | None = None) -> DataFrame:
+    """``history`` names the shared dated history table; by default it sits in the run's folder."""
     w = _wh(spark, root)
-    folder = _state(spark, "stocktake", root, snap_date)
-    history = os.path.join(os.path.dirname(os.path.dirname(folder)), "stocktake_history",
-                           os.path.basename(_state(spark, "stocktake", root)))
+    folder = _state(spark, "stocktake", root, snap_date, run_id=run_id)
     return jobs.stocktake_run(spark, w.stocktake_counts, w.partner_book, w.partner_serials, w.cartons,
-                              snap_date, folder, history)
+                              snap_date, folder, history or os.path.join(folder, "history"))
 
 
 # --- invoices and notices ------------------------------------------------------------
