@@ -8,8 +8,6 @@ the per-receipt header and the line numbering all reuse that partitioning.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,7 +183,7 @@ def republish_lines(published: DataFrame, fresh: DataFrame, received: DataFrame)
                         ).drop("_old_no", "_started")
 
 
-def merge_receipts(lines: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+def merge_receipts(lines: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Replace several INJ receipts of one class in one file on ``as_of``.
 
     Returns (merged lines, members).  A class is ``TI1`` (merged key ``SD``)
@@ -194,20 +192,27 @@ def merge_receipts(lines: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     per class in file order.  Pieces and cartons are summed per part and
     parts renumbered in part order; ``olderkey`` lists the members' last two
     key characters.
+
+    With ``as_of`` None every receipt date is merged as its own day, the
+    result of running the daily merge on each day; groups are numbered per
+    (day, class) and the day is part of the key.
     """
-    day = F.lit(as_of).cast("date")
     cls = F.substring("receivingkey", 1, 3)
-    cand = lines.filter(cls.isin("TI1", "TI2") & (F.col("receivingdte") == day)).withColumn("cls", cls)
-    receipts = cand.select("receivingkey", "cls", "file_name").distinct()
-    groups = (receipts.groupBy("file_name", "cls")
+    cand = lines.filter(cls.isin("TI1", "TI2")).withColumn("cls", cls)
+    if as_of is not None:
+        cand = cand.filter(F.col("receivingdte") == F.lit(as_of).cast("date"))
+    else:
+        cand = cand.filter(F.col("receivingdte").isNotNull())
+    receipts = cand.select("receivingkey", "cls", "file_name", "receivingdte").distinct()
+    groups = (receipts.groupBy("receivingdte", "file_name", "cls")
               .agg(F.count("*").alias("members"),
                    F.array_join(F.array_sort(F.collect_set(F.substring("receivingkey", -2, 2))), ",").alias("olderkey"))
               .filter(F.col("members") >= 2))
-    num = F.row_number().over(Window.partitionBy("cls").orderBy("file_name"))
+    num = F.row_number().over(Window.partitionBy("receivingdte", "cls").orderBy("file_name"))
     prefix = F.when(F.col("cls") == "TI1", "SD").otherwise("SI")
-    groups = groups.withColumn("merged_key", F.concat(prefix, F.date_format(day, "yyMMdd"),
+    groups = groups.withColumn("merged_key", F.concat(prefix, F.date_format("receivingdte", "yyMMdd"),
                                                       F.lpad(num.cast("string"), 2, "0")))
-    members = receipts.join(groups, ["file_name", "cls"]).select(
+    members = receipts.join(groups, ["receivingdte", "file_name", "cls"]).select(
         "merged_key", "receivingkey", "file_name", "cls", "olderkey", "members")
     mlines = cand.join(members.select("receivingkey", "merged_key", "olderkey", "members"), "receivingkey")
     merged = mlines.groupBy("merged_key", "partno").agg(
@@ -261,17 +266,31 @@ def allocation_line_totals(allocation: DataFrame) -> DataFrame:
         F.max_by("rvmanagingno", "rank_in_line").alias("rvmanagingno"))
 
 
+def merge_cartons(members: DataFrame, cartons: DataFrame) -> DataFrame:
+    """The cartons of each merged receipt, with its ``merged_key``.
+
+    Cartons received against the merged key belong to it, and so do those
+    still carrying one of its members' keys (received before the merge).
+    The key map has one row per member and merge, so the join stays on
+    equality of the receipt key.
+    """
+    keys = (members.select("receivingkey", "merged_key")
+            .unionByName(members.select(F.col("merged_key").alias("receivingkey"), "merged_key").distinct()))
+    return cartons.join(keys.withColumnRenamed("receivingkey", "invoiceno"), "invoiceno")
+
+
 def replan_merged_receipts(members: DataFrame, lines: DataFrame, cartons: DataFrame) -> DataFrame:
     """A merged receipt's planned cartons per part from its originals, and its totals.
 
     Returns one row per (merged key, part) with the planned cartons of the
-    original lines, the merged receipt's planned and received totals, and
-    whether it is complete (planned equals received).
+    original lines, the merged receipt's planned and received totals (its
+    cartons as in ``merge_cartons``), and whether it is complete (planned
+    equals received).
     """
     per_part = (lines.join(members.select("receivingkey", "merged_key"), "receivingkey")
                 .groupBy("merged_key", "partno").agg(F.sum("plnctn").cast("decimal(18,3)").alias("plnctn")))
-    got = (cartons.join(members.select(F.col("receivingkey").alias("invoiceno"), "merged_key"), "invoiceno")
-           .groupBy("merged_key").agg(F.count("*").alias("rec_total")))
+    got = merge_cartons(members, cartons.select("invoiceno")).groupBy("merged_key").agg(
+        F.count("*").alias("rec_total"))
     totals = per_part.groupBy("merged_key").agg(F.sum("plnctn").cast("decimal(18,3)").alias("plan_total"))
     out = per_part.join(totals, "merged_key").join(got, "merged_key", "left")
     rec = F.coalesce("rec_total", F.lit(0)).cast("bigint")
@@ -291,15 +310,15 @@ def close_merged_receipts(members: DataFrame, replan: DataFrame, lines: DataFram
 def split_merged_cartons(members: DataFrame, replan: DataFrame, lines: DataFrame, cartons: DataFrame) -> DataFrame:
     """Hand a complete merge's unchecked cartons back to its original receipts.
 
-    Per part, members are served in receipt order, each up to its planned
-    cartons, from the merge's cartons in (lot, serial) order.  All members
-    are served, not only the first.
+    The merge's cartons are those of ``merge_cartons``.  Per part, members
+    are served in receipt order, each up to its planned cartons, from the
+    merge's cartons in (lot, serial) order.  All members are served, not
+    only the first.
     """
     done = replan.filter("complete").select("merged_key").distinct()
     mem = members.join(done, "merged_key").select("merged_key", "receivingkey")
     need = lines.join(mem, "receivingkey").select("merged_key", "receivingkey", "partno", "plnctn")
-    cand = (cartons.filter(~F.coalesce(F.col("is_check"), F.lit(False)))
-            .join(done.select(F.col("merged_key").alias("invoiceno"), "merged_key"), "invoiceno")
+    cand = (merge_cartons(mem, cartons.filter(~F.coalesce(F.col("is_check"), F.lit(False))))
             .select("runningno", "merged_key", "partno", "lotno"))
     j = allocate(need, cand, ["merged_key", "partno"], ["receivingkey"], "plnctn",
                  [F.col("lotno").asc_nulls_last(), "runningno"])

@@ -173,7 +173,8 @@ def publish_receipts(spark: SparkSession, root: str) -> DataFrame:
     return rcv.publish_receipts(rcv.load_receipts(_wh(spark, root).receipt_rows))
 
 
-def merge_receipts(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
+def merge_receipts(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Merged receipts of ``as_of``; by default of every receipt date, each day on its own."""
     merged, _ = rcv.merge_receipts(rcv.load_receipts(_wh(spark, root).receipt_rows), as_of)
     return merged
 
@@ -184,7 +185,7 @@ def allocate_cartons(spark: SparkSession, root: str) -> DataFrame:
         "runningno", "receivingkey", "partno", "receivingseq", "rank_in_line")
 
 
-def _merged(spark: SparkSession, root: str, as_of: str):
+def _merged(spark: SparkSession, root: str, as_of: str | None):
     w = _wh(spark, root)
     lines = rcv.load_receipts(w.receipt_rows)
     _, members = rcv.merge_receipts(lines, as_of)
@@ -192,16 +193,16 @@ def _merged(spark: SparkSession, root: str, as_of: str):
     return w, lines, members, replan
 
 
-def replan_merged_receipts(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
+def replan_merged_receipts(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     return _merged(spark, root, as_of)[3]
 
 
-def close_merged_receipts(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
+def close_merged_receipts(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     _, lines, members, replan = _merged(spark, root, as_of)
     return rcv.close_merged_receipts(members, replan, lines)
 
 
-def split_merged_cartons(spark: SparkSession, root: str, as_of: str = MERGE_DAY) -> DataFrame:
+def split_merged_cartons(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     w, lines, members, replan = _merged(spark, root, as_of)
     return rcv.split_merged_cartons(members, replan, lines, w.cartons)
 
