@@ -235,9 +235,27 @@ def publish_order_plans(plans: DataFrame) -> DataFrame:
         F.col("_l.factory").alias("factory"), "plans")
 
 
-def plan_history(plans: DataFrame, pono: str, partno: str) -> DataFrame:
-    """Every revision of one PO line in time order, with its cartons."""
-    recs = distinct_records(plans.filter((F.col("pono") == pono) & (F.col("partno") == partno)))
+def busiest_po_line(plans: DataFrame) -> DataFrame:
+    """(pono, partno) of the PO line with the most records; ties go to the lowest.
+
+    A top-1 over the per-line counts, so each task keeps one candidate.
+    """
+    counts = distinct_records(plans.select("file_name", "line_no", "pono", "partno")).groupBy(
+        "pono", "partno").agg(F.count("*").alias("_n"))
+    return counts.orderBy(F.desc("_n"), "pono", "partno").limit(1).select("pono", "partno")
+
+
+def plan_history(plans: DataFrame, pono: str | None = None, partno: str | None = None) -> DataFrame:
+    """Every revision of one PO line in time order, with its cartons.
+
+    Without ``pono`` and ``partno`` the busiest PO line is shown.  The line
+    is a single row, so it is broadcast to pick its records.
+    """
+    if pono is None or partno is None:
+        mine = plans.join(F.broadcast(busiest_po_line(plans)), ["pono", "partno"])
+    else:
+        mine = plans.filter((F.col("pono") == pono) & (F.col("partno") == partno))
+    recs = distinct_records(mine)
     rev = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in REVISION_ORDER]))
     return recs.select(rev.cast("bigint").alias("rev"), "file_name", "line_no", "upddte", "balqty", "bistdp",
                        R.cartons_of("balqty", "bistdp").alias("ctn"), "reasoncd")

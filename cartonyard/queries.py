@@ -210,8 +210,6 @@ def split_merged_cartons(spark: SparkSession, root: str, as_of: str | None = Non
 # --- order plans -------------------------------------------------------------
 
 PLAN_AS_OF = "2022-07-06"
-HISTORY_PO = "@QRT22040031"
-HISTORY_PART = "1800-00004"
 
 
 def assign_order_group(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +251,8 @@ def publish_order_plans(spark: SparkSession, root: str) -> DataFrame:
     return orders.publish_order_plans(_wh(spark, root).plan_lines)
 
 
-def plan_history(spark: SparkSession, root: str, pono: str = HISTORY_PO, partno: str = HISTORY_PART) -> DataFrame:
+def plan_history(spark: SparkSession, root: str, pono: str | None = None, partno: str | None = None) -> DataFrame:
+    """Revisions of one PO line; by default of the line revised most often."""
     return orders.plan_history(_wh(spark, root).plan_lines, pono, partno)
 
 
