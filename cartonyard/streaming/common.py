@@ -46,6 +46,13 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str,
     return df
 
 
+def batch_folders(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids written under ``folder`` by ``write_batch``, committed ones only."""
+    from cartonyard.plans.storage import committed, list_names
+    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, folder)
+                  if n.startswith("micro_batch=") and committed(spark, f"{folder}/{n}"))
+
+
 def run_to_end(query_builder, checkpoint: str):
     """Start a stream with ``availableNow``, wait until it has drained, and return it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -15,11 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonyard.functions import rules as R
 from cartonyard.operators import scans as S
-from cartonyard.streaming.common import (as_utc_instant, as_wall_clock, read_batches, read_stream, run_to_end,
-                                         write_batch)
+from cartonyard.plans.storage import committed
+from cartonyard.streaming.common import (as_utc_instant, as_wall_clock, batch_folders, read_batches, read_stream,
+                                         run_to_end, write_batch)
 
-APPLIED_SCHEMA = "serial_no string, event_id bigint, event_ts timestamp_ntz, shelve string, carton_part string"
 STOCK_SCHEMA = "partno string, ctn bigint"
 COUNT_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, emp_id string, scans bigint"
 TRACKING_SCHEMA = ("event_id bigint, whs string, factory string, rec_date date, invoice_no string, part_no string, "
@@ -29,35 +30,108 @@ SCANNED_SCHEMA = "receivingkey string, n bigint"
 MESSAGE_SCHEMA = "receive_no string, message string"
 
 
+PLACEMENT_SCHEMA = ("serial_no string, partno string, shelve_before string, shelve string, is_check boolean, "
+                    "events bigint, last_event string")
+_PLACEMENT_STATE = "ids array<bigint>, events bigint, last_key string, last_shelve string"
+_STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def _place(key, batches, state):
+    """One carton's scans of a micro-batch folded into its stored state.
+
+    The state keeps the carton's event ids (a handful per carton), so a
+    copy of an event counts once whenever it arrives, and its latest
+    placement by (event time, event id).  A row is emitted only when the
+    batch brings a new event.  A carton has few rows, so plain lists beat
+    DataFrame operations here.
+    """
+    import pandas as pd
+
+    ids, events, last_key, last_shelve = state.get if state.exists else ([], 0, None, None)
+    seen, earlier = set(ids), last_shelve
+    new_ids, part, home = [], None, None
+    for b in batches:
+        if not len(b):
+            continue
+        if part is None:
+            part, home = b["carton_part"].iat[0], b["carton_shelve"].iat[0]
+        for e, stamp, shelf in zip(b["event_id"].tolist(), b["stamp"].tolist(), b["shelve"].tolist()):
+            if e in seen:
+                continue
+            seen.add(e)
+            new_ids.append(e)
+            if shelf is not None:
+                k = f"{stamp}|{e:020d}"
+                if last_key is None or k > last_key:
+                    last_key, last_shelve = k, shelf
+    if not new_ids:
+        return
+    before = earlier if earlier is not None else home
+    events = int(events) + len(new_ids)
+    state.update((list(ids) + new_ids, events, last_key, last_shelve))
+    after = last_shelve if last_shelve is not None else home
+    yield pd.DataFrame({"serial_no": [key[0]], "partno": [part], "shelve_before": [before], "shelve": [after],
+                        "is_check": [True], "events": [events], "last_event": [last_key]})
+
+
+def _in_stock(shelf: str):
+    return F.col(shelf).isNotNull() & ~F.col(shelf).isin(*R.ON_HAND_EXCLUDED)
+
+
+def _stock_flag(shelf: str):
+    return F.when(_in_stock(shelf), 1).otherwise(0)
+
+
 def carton_mirror_run(spark: SparkSession, events_path: str, cartons: DataFrame, state: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Apply the stream of carton scans to the carton table, across restarts.
 
-    Each micro-batch appends its applying events (the placement history)
-    and recounts the stock of the parts it touched.  The result is the
-    carton table with every applied event: latest shelf, checked flag and
-    event count.
+    Each carton's scans are folded into its entry in the stream's state
+    store, so a micro-batch touches only the cartons it scans.  Every batch
+    appends the new placements of those cartons (the placement history)
+    and writes the per-part stock: the previous stock plus the batch's
+    moves into and out of stock.  The result is the carton table with
+    every applied event: latest shelf, checked flag and event count.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     schema = spark.read.parquet(events_path).schema
-    applied_dir, stock_dir = os.path.join(state, "applied"), os.path.join(state, "stock")
+    placed_dir, stock_dir = os.path.join(state, "placements"), os.path.join(state, "stock")
     carton_keys = cartons.select("runningno", "partno", "shelve", "is_check")
+    if not committed(spark, os.path.join(stock_dir, "micro_batch=-1")):
+        base = carton_keys.filter(_in_stock("shelve")).groupBy("partno").agg(F.count("*").alias("ctn"))
+        write_batch(base, stock_dir, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = S.applying_events(batch, carton_keys).select(
-            "serial_no", "event_id", "event_ts", "shelve", "carton_part")
-        write_batch(applied, applied_dir, batch_id)
-        touched = read_batches(spark, applied_dir, APPLIED_SCHEMA).filter(F.col("micro_batch") == batch_id) \
-            .select(F.col("carton_part").alias("partno")).distinct()
-        history = read_batches(spark, applied_dir, APPLIED_SCHEMA, before=batch_id + 1)
-        current = S.apply_scan_state(carton_keys.join(touched, "partno", "left_semi"), S.scan_state(history))
-        stock = current.filter(F.col("shelve").isNotNull() & ~F.col("shelve").isin("S-PLOUT", "S-XXX", "S-CK1")) \
-            .groupBy("partno").agg(F.count("*").alias("ctn"))
+        write_batch(batch, placed_dir, batch_id)
+        moved = read_batches(spark, placed_dir, PLACEMENT_SCHEMA).filter(F.col("micro_batch") == batch_id)
+        delta = moved.groupBy("partno").agg(F.sum(_stock_flag("shelve") - _stock_flag("shelve_before")).alias("_d"))
+        last = max(b for b in batch_folders(spark, stock_dir) if b < batch_id)
+        prev = read_batches(spark, stock_dir, STOCK_SCHEMA).filter(F.col("micro_batch") == last).drop("micro_batch")
+        stock = prev.join(delta, "partno", "full_outer").select(
+            "partno", (F.coalesce("ctn", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("ctn"))
         write_batch(stock, stock_dir, batch_id)
 
-    events = read_stream(spark, events_path, schema, files_per_batch).dropDuplicates(["event_id"])
-    run_to_end(events.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
-    history = read_batches(spark, applied_dir, APPLIED_SCHEMA)
-    return S.apply_scan_state(carton_keys, S.scan_state(history))
+    serials = carton_keys.select(F.col("runningno").alias("serial_no"), F.col("partno").alias("carton_part"),
+                                 F.col("shelve").alias("carton_shelve"))
+    events = (read_stream(spark, events_path, schema, files_per_batch)
+              .join(serials, "serial_no")
+              .select("serial_no", "event_id", F.date_format("event_ts", _STAMP).alias("stamp"), "shelve",
+                      "carton_part", "carton_shelve"))
+    placements = events.groupBy("serial_no").applyInPandasWithState(
+        _place, PLACEMENT_SCHEMA, _PLACEMENT_STATE, "update", GroupStateTimeout.NoTimeout)
+    run_to_end(placements.writeStream.outputMode("update").foreachBatch(apply), os.path.join(state, "checkpoint"))
+    return mirrored_cartons(carton_keys, read_batches(spark, placed_dir, PLACEMENT_SCHEMA))
+
+
+def mirrored_cartons(cartons: DataFrame, placements: DataFrame) -> DataFrame:
+    """The carton table with each carton's latest placement applied."""
+    latest = placements.groupBy(F.col("serial_no").alias("runningno")).agg(
+        F.max_by(F.struct("shelve", "events"), "micro_batch").alias("_p"))
+    j = cartons.join(latest, "runningno", "left")
+    return j.select("runningno", "partno", F.coalesce("_p.shelve", "shelve").alias("shelve"),
+                    F.when(F.col("_p").isNotNull(), F.lit(True)).otherwise(F.col("is_check")).alias("is_check"),
+                    F.coalesce("_p.events", F.lit(0)).cast("bigint").alias("events"))
 
 
 def scan_counts_stream(spark: SparkSession, events_path: str, state: str, width: str = "1 hour",

@@ -60,6 +60,32 @@ def test_carton_mirror_survives_restart(spark, scratch, tables):
     assert rows_of(got.collect()) == rows_of(S.apply_scans(cartons, events).collect())
 
 
+def test_carton_mirror_stock_and_history(spark, scratch):
+    """The stock written after the last batch equals a recount of the final
+    carton table; every batch keeps its placements."""
+    from pyspark.sql import functions as F
+
+    from cartonyard.functions import rules as R
+    from cartonyard.streaming.common import batch_folders, read_batches
+
+    root = data_dir("odd")
+    cartons = spark.read.parquet(os.path.join(root, "cartons.parquet"))
+    live, arrive = staged(scratch, os.path.join(root, "scan_events.parquet"), 3)
+    state = os.path.join(scratch, "state")
+    arrive(3)
+    got = stream_scans.carton_mirror_run(spark, live, cartons, state, files_per_batch=1)
+    stock_dir = os.path.join(state, "stock")
+    batches = batch_folders(spark, stock_dir)
+    assert batches[0] == -1 and len(batches) >= 3
+    stock = read_batches(spark, stock_dir, stream_scans.STOCK_SCHEMA).filter(F.col("micro_batch") == batches[-1])
+    recount = (got.filter(F.col("shelve").isNotNull() & ~F.col("shelve").isin(*R.ON_HAND_EXCLUDED))
+               .groupBy("partno").count())
+    assert rows_of(stock.filter("ctn > 0").select("partno", "ctn").collect()) == rows_of(recount.collect())
+    placements = read_batches(spark, os.path.join(state, "placements"), stream_scans.PLACEMENT_SCHEMA)
+    assert placements.select("micro_batch").distinct().count() == len(batches) - 1
+    assert placements.count() >= got.filter("events > 0").count()
+
+
 @pytest.mark.parametrize("tables, parts", [("sf0.01", 3), ("odd", 1)])
 def test_scan_counts_stream_equals_batch(spark, scratch, tables, parts):
     """In table order no event is later than the watermark allows; the odd
