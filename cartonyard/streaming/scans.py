@@ -180,12 +180,14 @@ def stream_receipt_progress(spark: SparkSession, events_path: str, cartons: Data
                             state: str, files_per_batch: int | None = None) -> DataFrame:
     """Live planned, received and remaining cartons per receipt.
 
-    Received scans count each serial once (checkpointed de-duplication);
-    each micro-batch writes its new counts per receipt and a progress
-    message for every receipt it changed.
+    Received scans count each serial once (checkpointed de-duplication).
+    Each micro-batch writes its new counts per receipt, the running totals
+    (the previous totals plus the batch's counts, one row per receipt) and
+    a progress message for every receipt it changed.
     """
     schema = spark.read.parquet(events_path).schema
-    counts_dir, msg_dir = os.path.join(state, "scanned"), os.path.join(state, "messages")
+    counts_dir, totals_dir = os.path.join(state, "scanned"), os.path.join(state, "totals")
+    msg_dir = os.path.join(state, "messages")
     received = (read_stream(spark, events_path, schema, files_per_batch)
                 .filter(F.col("receive_type") == "R").select("serial_no").dropDuplicates(["serial_no"]))
     serials = cartons.select(F.col("runningno").alias("serial_no"), F.col("invoiceno").alias("receivingkey"))
@@ -193,9 +195,15 @@ def stream_receipt_progress(spark: SparkSession, events_path: str, cartons: Data
     def save(batch: DataFrame, batch_id: int) -> None:
         new = batch.join(serials, "serial_no").groupBy("receivingkey").agg(F.count("*").alias("n"))
         write_batch(new, counts_dir, batch_id)
-        touched = read_batches(spark, counts_dir, SCANNED_SCHEMA).filter(F.col("micro_batch") == batch_id) \
-            .select("receivingkey").distinct()
-        so_far = read_batches(spark, counts_dir, SCANNED_SCHEMA, before=batch_id + 1)
+        fresh = read_batches(spark, counts_dir, SCANNED_SCHEMA).filter(F.col("micro_batch") == batch_id) \
+            .drop("micro_batch")
+        earlier = [b for b in batch_folders(spark, totals_dir) if b < batch_id]
+        prev = (read_batches(spark, totals_dir, SCANNED_SCHEMA).filter(F.col("micro_batch") == earlier[-1])
+                .drop("micro_batch") if earlier else fresh.limit(0))
+        totals = prev.unionByName(fresh).groupBy("receivingkey").agg(F.sum("n").cast("bigint").alias("n"))
+        write_batch(totals, totals_dir, batch_id)
+        so_far = read_batches(spark, totals_dir, SCANNED_SCHEMA).filter(F.col("micro_batch") == batch_id)
+        touched = fresh.select("receivingkey")
         progress = S.receipt_scan_progress(lines.join(touched, "receivingkey", "left_semi"), so_far)
         body = F.struct(F.col("receivingkey").alias("receive_no"), "plan_ctn", "rec_ctn",
                         F.col("remaining").alias("diff_ctn"), "complete")
@@ -204,4 +212,7 @@ def stream_receipt_progress(spark: SparkSession, events_path: str, cartons: Data
                     msg_dir, batch_id)
 
     run_to_end(received.writeStream.foreachBatch(save), os.path.join(state, "checkpoint"))
-    return S.receipt_scan_progress(lines, read_batches(spark, counts_dir, SCANNED_SCHEMA))
+    done = batch_folders(spark, totals_dir)
+    totals = read_batches(spark, totals_dir, SCANNED_SCHEMA)
+    totals = totals.filter(F.col("micro_batch") == done[-1]) if done else totals
+    return S.receipt_scan_progress(lines, totals)
