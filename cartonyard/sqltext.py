@@ -21,6 +21,17 @@ def _sql_files():
                     yield f
 
 
+# Jobs whose returned rows are, by design, those of one query.
+JOB_RESULTS = {
+    "inbound_receiving_run": "receipt_progress",
+    "order_generation_run": "order_headers",
+    "packing_invoice_run": "issue_tickets",
+    "stocktake_run": "reconcile_stocktake",
+}
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name to its reference SQL."""
-    return {f.name[:-4]: f.read_text() for f in sorted(_sql_files(), key=lambda f: f.name)}
+    """Query name to its reference SQL; a job shares the SQL of the query it returns."""
+    sql = {f.name[:-4]: f.read_text() for f in sorted(_sql_files(), key=lambda f: f.name)}
+    sql.update({job: sql[query] for job, query in JOB_RESULTS.items() if query in sql})
+    return sql
