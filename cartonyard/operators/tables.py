@@ -91,3 +91,32 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> Dat
 def delete_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Remove the rows whose key is listed; deleting twice equals once."""
     return target.join(keys_df.select(*keys).distinct(), keys, "left_anti")
+
+
+def backfill(target: DataFrame, source: DataFrame, on: list[str], columns: list[str],
+             where: Column | None = None, only_missing: bool = False) -> DataFrame:
+    """Update-from-join: set ``columns`` of ``target`` rows from the matching ``source`` row.
+
+    ``source`` should hold one row per key of ``on``; repeats of a key are
+    folded to their greatest row, so a repeated key never multiplies
+    target rows and the result does not depend on row order.  ``where`` limits which target rows change; ``only_missing``
+    fills only NULL values.  Rows without a match keep their values, and
+    so does a matched row whose source value is NULL when ``only_missing``
+    is set.
+    """
+    src = (source.groupBy(*on).agg(F.max(F.struct(*columns)).alias("_src"))
+           .select(*on, *[F.col(f"_src.{c}").alias(f"_src_{c}") for c in columns], F.lit(True).alias("_matched")))
+    j = target.join(src, on, "left")
+    hit = F.coalesce(F.col("_matched"), F.lit(False))
+    if where is not None:
+        hit = hit & F.coalesce(where, F.lit(False))
+    out = []
+    for c in target.columns:
+        if c in columns:
+            new = F.col(f"_src_{c}")
+            if only_missing:
+                new = F.coalesce(F.col(c), new)
+            out.append(F.when(hit, new).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out)
