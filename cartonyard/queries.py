@@ -410,14 +410,21 @@ def stocktake_run(spark: SparkSession, root: str, snap_date: str = SNAP_DATE, ru
 
 # --- invoices and notices ------------------------------------------------------------
 
-def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED) -> dict:
-    """The packing-list invoices and everything built from them, as DataFrames."""
+def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED,
+                  keep=None) -> dict:
+    """The packing-list invoices and everything built from them, as DataFrames.
+
+    ``keep(name, df)`` may commit the shared intermediate results (the
+    matches, the invoice plans and the tickets) and return them read back,
+    so the later results start from them instead of recomputing them.
+    """
+    keep = keep or (lambda name, df: df)
     w = _wh(spark, root)
-    matched = _matched(spark, root)
-    iplans = inv.invoice_plans(matched, w.plan_lines)
+    matched = keep("matched", _matched(spark, root))
+    iplans = keep("iplans", inv.invoice_plans(matched, w.plan_lines))
     built = inv.orders_from_packing_list(iplans, w.consignee_book)
     pallets, pallet_lines = ship.build_pallets(matched)
-    tickets = ship.issue_tickets(matched, as_of, seed)
+    tickets = keep("tickets", ship.issue_tickets(matched, as_of, seed))
     specs = inv.pallet_specs(pallet_lines, iplans, inv.packing_sizes(w.packing_rows))
     return {"tables": w, "matched": matched, "iplans": iplans, **built, "pallets": pallets,
             "pallet_lines": pallet_lines, "tickets": tickets, "specs": specs,

@@ -53,9 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     root = tempfile.mkdtemp(prefix="cartonyard-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def state_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
