@@ -14,11 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[8]", app: str = "cartonyard",
-                  shuffle_partitions: int = 8, driver_memory: str = "12g", **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "12g", rocksdb_state: bool | None = None,
+                  **conf: str) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
+    The streams keep one state entry per event id or carton.  On a cluster
+    (or with ``rocksdb_state=True``) that state lives in RocksDB, on local
+    disk with checkpointed changes instead of on the executor heap; a
+    single-machine session keeps the faster in-memory store.
+
     In local mode the driver is the only JVM, so its heap is the memory knob.
     """
     builder = (
@@ -32,6 +40,9 @@ def build_session(master: str = "local[8]", app: str = "cartonyard",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    use_rocksdb = rocksdb_state if rocksdb_state is not None else not master.startswith("local")
+    if use_rocksdb:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
