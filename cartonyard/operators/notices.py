@@ -180,8 +180,14 @@ def documents(notice_lines: DataFrame) -> DataFrame:
     return g.select("invoice", F.array_join(F.transform("_l", lambda x: x["line"]), "\n").alias("text"))
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
+def write_documents(docs: DataFrame, path: str, tasks: int | None = None) -> None:
     """Write one text file per invoice under ``invoice=<number>/``, ending in a
-    newline, replacing only the invoices being written."""
-    (docs.repartition("invoice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    newline, replacing only the invoices being written.
+
+    Each invoice's text goes to exactly one task.  Writing many small files
+    waits on storage more than on the processor, so by default four write
+    tasks per core keep the file creations overlapping.
+    """
+    n = tasks or docs.sparkSession.sparkContext.defaultParallelism * 4
+    (docs.repartition(n, "invoice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("lineSep", "\n").partitionBy("invoice").text(path))
