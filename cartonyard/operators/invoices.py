@@ -120,7 +120,7 @@ def issue_headers(invoices: DataFrame, lines: DataFrame) -> DataFrame:
                  F.lpad(F.col("running_seq").cast("string"), 4, "0"), F.col("ship_type")).alias("issue_no"),
         "invoice", "factory", "biac", "bishpc", "cust_name", "prefix_code", "zone_digit", "zone", "ship_date",
         "ship_type", F.when(F.col("_ot") == "-", "E").otherwise(F.col("_ot")).alias("order_type"),
-        "references_id", "zone_code", "loading_area",
+        "running_seq", "references_id", "zone_code", "loading_area",
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"))
 
 
@@ -174,16 +174,23 @@ def issue_pack_details(tickets: DataFrame, iplans: DataFrame) -> DataFrame:
         F.col("invoice").alias("order_group"))
 
 
-def stamp_plans(plans: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each plan record's current invoice: the last issue matching its factory,
-    affiliate, customer, ship type and departure, in (departure, prefix,
-    running number, reference) order; NULL when none matches."""
-    h = headers.groupBy(F.col("factory"), "biac", "bishpc", F.col("ship_type").alias("shiptype"),
-                        F.col("ship_date").alias("etdtap")).agg(
-        F.max_by("issue_no", F.struct("ship_date", "prefix_code", "zone_code", "references_id")).alias("invoice"))
+def stamp_plans(plans: DataFrame, headers: DataFrame, invoice_orders: DataFrame) -> DataFrame:
+    """Each plan record's current invoice: the reference number of the last issue
+    with an order for the plan's factory, affiliate, customer code and name,
+    ship type, zone id and departure, in (departure, consignee prefix, running
+    number, reference) order; NULL when none matches.
+
+    The issues are grouped to one row per match key before the join, so the
+    plans meet a table no larger than the number of orders.
+    """
+    key = ["factory", "biac", "bishpc", "bisafn", "shiptype", "bioabt", "etdtap"]
+    h = headers.select("invoice", "factory", F.col("cust_name").alias("bisafn"), "prefix_code", "running_seq",
+                       "references_id")
+    o = invoice_orders.select("invoice", "biac", "bishpc", "shiptype", "etdtap", "bioabt").join(h, "invoice")
+    last = o.groupBy(*key).agg(F.max_by("references_id", F.struct("etdtap", "prefix_code", "running_seq",
+                                                                  "references_id")).alias("invoice"))
     p = O.distinct_records(plans).withColumn("factory", R.factory_of_file("file_name"))
-    return p.join(h, ["factory", "biac", "bishpc", "shiptype", "etdtap"], "left").select(
-        "file_name", "line_no", "pono", "partno", "factory", "biac", "bishpc", "shiptype", "etdtap", "invoice")
+    return p.join(last, key, "left").select("file_name", "line_no", "pono", "partno", *key, "invoice")
 
 
 def bind_tickets(picks: DataFrame, cartons: DataFrame, pack_details: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -455,7 +455,7 @@ def issue_pack_details(spark: SparkSession, root: str) -> DataFrame:
 
 def stamp_plans(spark: SparkSession, root: str) -> DataFrame:
     s = invoice_state(spark, root)
-    return inv.stamp_plans(s["tables"].plan_lines, inv.issue_headers(s["invoices"], s["order_lines"]))
+    return inv.stamp_plans(s["tables"].plan_lines, inv.issue_headers(s["invoices"], s["order_lines"]), s["orders"])
 
 
 def dimension_runs(spark: SparkSession, root: str) -> DataFrame:
