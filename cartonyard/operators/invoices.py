@@ -45,12 +45,13 @@ INVOICE_ORDER_KEY = ["invoice", "biac", "bishpc", "shiptype", "etdtap", "pc", "c
 
 def invoice_order_lines(iplans: DataFrame) -> DataFrame:
     """Each invoice order's lines: the order's own matched plan revisions folded
-    per PO line (a line goes to its own order only)."""
+    per PO line (a line goes to its own order only).  The packed cartons are
+    summed over every packing row, also when one plan record is packed on
+    several rows."""
     key = INVOICE_ORDER_KEY + ["pono", "partno"]
     rev = F.struct("upddte", "plan_file", "plan_line")
-    recs = iplans.dropDuplicates(key + ["plan_file", "plan_line"])
-    g = recs.groupBy(*key).agg(
-        F.count("*").alias("revisions"),
+    g = iplans.groupBy(*key).agg(
+        F.count_distinct("plan_file", "plan_line").alias("revisions"),
         F.max_by(F.struct("plan_file", "plan_line", "balqty", "ordermonth", "reasoncd", "bistdp", "biwidt", "bileng",
                           "bihigh", "binewt", "bigrwt", "partname"), rev).alias("_l"),
         F.min_by(F.struct("bistdp", "deleteflg"), rev).alias("_f"),
@@ -79,7 +80,7 @@ def orders_from_packing_list(iplans: DataFrame, consignees: DataFrame) -> dict[s
                  F.struct("plan_file", "plan_line")).alias("_h"))
     head = head.select("invoice", "_h.*")
     counts = lines.groupBy("invoice").agg(
-        F.countDistinct(*INVOICE_ORDER_KEY[1:]).alias("orders"), F.count("*").alias("lines"),
+        F.count_distinct(F.struct(*INVOICE_ORDER_KEY[1:])).alias("orders"), F.count("*").alias("lines"),
         F.sum("required_ctn").alias("required_ctn"), F.sum("packed_ctn").alias("packed_ctn"))
     inv = head.join(book, ["factory", "biac", "bishpc"], "left").join(counts, "invoice", "left")
     day = F.col("ship_date")

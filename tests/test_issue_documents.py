@@ -6,6 +6,7 @@ Invoice numbers, keys, part numbers and names below are made up for the tests.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from cartonyard.operators import invoices as inv
@@ -179,3 +180,68 @@ def test_resolve_scan_outs_against_python(spark):
         same = None if part is None or ticket_part is None else part == ticket_part
         expected.append((t, i, po, s, lot, pl, same))
     assert rows_of(got.collect()) == rows_of(expected)
+
+
+IPLAN_COLS = ("invoice string, running_no bigint, ship_date date, ship_type string, factory string, plan_file string, "
+              "plan_line bigint, biac string, bishpc string, shiptype string, etdtap date, pc string, "
+              "commercial string, order_type string, bioabt bigint, zone string, pono string, partno string, "
+              "partname string, upddte timestamp, balqty decimal(18,3), bistdp decimal(18,3), deleteflg string, "
+              "ctn bigint, ordermonth date, reasoncd string, biwidt decimal(18,3), bileng decimal(18,3), "
+              "bihigh decimal(18,3), binewt decimal(18,3), bigrwt decimal(18,3)")
+
+
+def _iplan(invoice, run, factory, f, n, pc, po, part, hour, bal, pack, ctn, shpc="C1", zone="CK-1"):
+    t = dt.datetime(2023, 3, 1, hour)
+    return (invoice, run, DAY1, "T", factory, f, n, "A1", shpc, "T", DAY1, pc, "Y", "-", 1, zone, po, part,
+            f"N{part}", t, bal, pack, "0", ctn, DAY1, "01", D(1), D(2), D(3), D(4), D(5))
+
+
+def test_orders_from_packing_list_against_python(spark):
+    iplans = [
+        _iplan("INV1", 7, "INJ", "f1", 2, "P", "PO1", "X", 8, D(20), D(5), 3),
+        _iplan("INV1", 7, "INJ", "f1", 2, "P", "PO1", "X", 8, D(20), D(5), 1),  # same record, second packing row
+        _iplan("INV1", 7, "INJ", "f2", 1, "P", "PO1", "X", 9, D(30), D(5), 2),  # later revision of the line
+        _iplan("INV1", 7, "INJ", "f1", 3, None, "PO2", "Y", 8, D(4), D(0), 1),  # no pc, zero pack
+        _iplan("INV2", 12, "INJ", "f1", 4, "P", "PO3", "Z", 8, D(9), D(3), 3, zone="NESC"),
+        _iplan("INV3", 2, "AW", "f3", 1, "P", "PO4", "X", 8, D(6), D(2), 3, shpc="C9"),  # consignee not in the book
+    ]
+    book = [("INJ", "A1", "C1", "K", 3, "NAME1", 10), ("AW", "A1", "C1", "W", 1, "NAME1", 1)]
+    built = inv.orders_from_packing_list(
+        spark.createDataFrame(iplans, IPLAN_COLS),
+        spark.createDataFrame(book, "factory string, aff_code string, cust_code string, prefix_code string, "
+                                    "zone_digit bigint, cust_name string, last_running_no bigint"))
+    names = re.findall(r"(\w+) (?:string|bigint|date|timestamp|decimal)", IPLAN_COLS)
+    recs = [dict(zip(names, r)) for r in iplans]
+    order_key = ["biac", "bishpc", "shiptype", "etdtap", "pc", "commercial", "order_type", "bioabt", "zone"]
+    lines = {}
+    for r in recs:
+        lines.setdefault((r["invoice"], *[r[k] for k in order_key], r["pono"], r["partno"]), []).append(r)
+    expected_lines, per_invoice = [], {}
+    for k, rs in lines.items():
+        last = max(rs, key=lambda r: (r["upddte"], r["plan_file"], r["plan_line"]))
+        required = None if not last["bistdp"] else last["balqty"] / last["bistdp"]
+        packed = sum(r["ctn"] for r in rs)
+        revisions = len({(r["plan_file"], r["plan_line"]) for r in rs})
+        expected_lines.append((k[0], k[-2], k[-1], revisions, packed, required))
+        per_invoice.setdefault(k[0], []).append((k[1:-2], required, packed))
+    got_lines = built["order_lines"].select("invoice", "pono", "partno", "revisions", "packed_ctn", "required_ctn")
+    assert rows_of(got_lines.collect()) == rows_of(expected_lines)
+
+    by_book = {(f, a, c): (p, z, n) for f, a, c, p, z, n, _ in book}
+    expected = []
+    for invoice in sorted(per_invoice):
+        head = min((r for r in recs if r["invoice"] == invoice), key=lambda r: (r["plan_file"], r["plan_line"]))
+        prefix, digit, name = by_book.get((head["factory"], head["biac"], head["bishpc"]), (None, None, None))
+        ls = per_invoice[invoice]
+        req = [q for _, q, _ in ls if q is not None]
+        day, run4 = head["ship_date"], f"{head['running_no']:04d}"
+        expected.append((invoice, head["factory"], name, prefix, digit, head["zone"], head["running_no"],
+                         f"{day.year % 10}{day:%m%d}{head['ship_type']}{run4}",
+                         None if prefix is None else f"S{prefix}-{day:%Y%m%d}-{run4}",
+                         len({o for o, _, _ in ls}), len(ls), sum(req) if req else None, sum(p for _, _, p in ls)))
+    got = built["invoices"].select("invoice", "factory", "cust_name", "prefix_code", "zone_digit", "zone",
+                                   "running_seq", "zone_code", "references_id", "orders", "lines", "required_ctn",
+                                   "packed_ctn")
+    assert rows_of(got.collect()) == rows_of(expected)
+    counters = {(r["factory"], r["prefix_code"]): r["last_running_no"] for r in built["consignees"].collect()}
+    assert counters == {("INJ", "K"): 12, ("AW", "W"): 1}
