@@ -12,7 +12,8 @@ a band, and documents that agree in a band may be alike.
    the full sets.
 3. Verified links give first components.  A pair that could still join two of
    them is a node outside its band value's largest component with any other
-   node there; these are estimated and verified as well, all of them.
+   node there.  Shingles that no other such node has can't be shared, which
+   rules out most of these pairs; the others are all estimated and verified.
 
 So no value's members are paired with each other except where that can join
 components, and no link between components is lost.
@@ -124,19 +125,35 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             .where(F.col("shared") >= least * (F.col("total") - F.col("shared")) - 1e-6).select("a", "b"))
 
 
-def joining_pairs(mates: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs in a band value that could still join two components."""
+def parted_values(mates: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes of band values that more than one component shares: value, node, component, and the largest component."""
     placed = (mates.join(found, "node", "left")
               .select("value", "node", F.coalesce("component", "node").alias("component")))
     sizes = placed.groupBy("value", "component").count()
-    split = (sizes.groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                        F.count("*").alias("parts")).where("parts > 1"))
-    outside = (placed.join(split, "value").where("component <> largest")
-               .select("value", F.col("node").alias("x"), F.col("component").alias("of_x")))
-    return (outside.join(placed, "value").where("component <> of_x")
+    parted = (sizes.groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                         F.count("*").alias("parts")).where("parts > 1"))
+    return placed.join(parted.drop("parts"), "value")
+
+
+def joining_pairs(parted: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs in a band value that could still join two components."""
+    alone = (holders_of_shingles(sets).where("holders = 1").groupBy("node").agg(F.count("*").alias("alone")))
+    known = (sets.select("node", F.size("found").alias("n")).join(alone, "node", "left")
+             .select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")))
+    placed = parted.join(known, "node")
+    outside = placed.where("component <> largest").select(
+        "value", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("common").alias("common_x"))
+    possible = F.least("common", "common_x") * (1 + least) >= least * (F.col("n") + F.col("n_x")) - 1e-6
+    return (outside.join(placed, (outside["value"] == placed["value"]) & (F.col("component") != F.col("of_x")) & possible)
             .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct())
 
 
+def holders_of_shingles(sets: DataFrame) -> DataFrame:
+    """How many nodes hold each shingle, and one of them."""
+    return (sets.select("node", F.explode("found").alias("shingle")).groupBy("shingle")
+            .agg(F.count("*").alias("holders"), F.min("node").alias("node")))
+
+
 def near_duplicates(df: DataFrame, key: str, text: str, size: int = 5, least: float = 0.8, best: int = 2) -> DataFrame:
     """For each row of ``df``: its key, n_shingles, and component_id, the least key that links of ``least`` reach."""
     sketches = stored(df.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -148,20 +165,21 @@ def near_duplicates(df: DataFrame, key: str, text: str, size: int = 5, least: fl
     shared_values = bands.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     mates = stored(bands.join(shared_values, "value"), "band_mates")
     texts = df.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    likely = stored(likely_pairs(neighbours(mates), nodes, least), "likely_pairs")
+    likely = likely_pairs(neighbours(mates), nodes, least)
     order = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
     first = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
 
-    def links(pairs: DataFrame) -> DataFrame:
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = texts.join(asked, "node").select("node", full_set(size)("text").alias("found"))
-        return stored(verified(pairs, stored(sets.dropDuplicates(["node"]), "shingle_sets"), least), "verified_links")
+    def sets(asked: DataFrame) -> DataFrame:
+        found = texts.join(asked.distinct(), "node").select("node", full_set(size)("text").alias("found"))
+        return stored(found.dropDuplicates(["node"]), "shingle_sets")
 
-    linked = links(first)
+    first = stored(first, "best_pairs")
+    linked = stored(verified(first, sets(first.select(F.explode(F.array("a", "b")).alias("node"))), least), "verified_links")
     found = components(linked)
-    rest = stored(likely_pairs(joining_pairs(mates, found), nodes, least), "likely_pairs")
-    if not rest.isEmpty():
-        more = links(rest)
+    parted = stored(parted_values(mates, found), "parted_values")
+    if not parted.isEmpty():
+        held = sets(parted.select("node"))
+        more = stored(verified(likely_pairs(joining_pairs(parted, held, least), nodes, least), held, least), "verified_links")
         if not more.isEmpty():
             found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     component = nodes.select("digest", "node").join(found, "node", "left").select(
