@@ -12,8 +12,9 @@ a band, and documents that agree in a band may be alike.
    the full sets.
 3. Verified links give first components.  A pair that could still join two of
    them is a node outside its band value's largest component with any other
-   node there.  Shingles that no other such node has can't be shared, which
-   rules out most of these pairs; the others are all estimated and verified.
+   node there.  What both nodes lack of a third one's set, and shingles that
+   no other node has, bound what the pair can share.  That rules out most of
+   these pairs exactly; the others are all estimated and verified.
 
 So no value's members are paired with each other except where that can join
 components, and no link between components is lost.
@@ -39,6 +40,7 @@ from cartonyard.llm.shared import shingle_hashes, stored
 REGISTERS = 128
 MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3  # that registers of different minima agree: the zeros by 1/3, then the mantissa
+LACK_WORDS = 8
 LINED_UP = 512  # nodes of a band value that one window sorts
 FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -135,17 +137,47 @@ def parted_values(mates: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(parted.drop("parts"), "value")
 
 
+def against_pivot():
+    """What a set shares with a pivot's set, and marks of what it lacks of it, in LACK_WORDS integers of 64 bits."""
+
+    @F.arrow_udf("struct<shared: int, lacks: array<bigint>>")
+    def compared(sets: pa.Array, pivots: pa.Array) -> pa.Array:
+        shared, lacks = [], []
+        for own, pivot in zip(sets, pivots):
+            own, pivot = own.values.to_numpy(), pivot.values.to_numpy()
+            missing = np.setdiff1d(pivot, own, assume_unique=True).view(np.uint64)
+            marks = np.zeros(64 * LACK_WORDS, np.uint8)
+            marks[missing % np.uint64(len(marks))] = 1
+            shared.append(len(pivot) - len(missing))
+            lacks.append(np.packbits(marks).view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(shared, pa.int32()), pa.array(lacks, pa.list_(pa.int64()))], ["shared", "lacks"])
+
+    return compared
+
+
 def joining_pairs(parted: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs in a band value that could still join two components."""
-    alone = (holders_of_shingles(sets).where("holders = 1").groupBy("node").agg(F.count("*").alias("alone")))
-    known = (sets.select("node", F.size("found").alias("n")).join(alone, "node", "left")
-             .select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")))
-    placed = parted.join(known, "node")
+    """Pairs in a band value that could still join two components.
+
+    The pivot of a value is the first node of its largest component.  Two sets
+    share no more of the pivot's than what neither lacks, and beyond it no more
+    than either has in common with any other node.
+    """
+    alone = holders_of_shingles(sets).where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    pivots = sets.select(F.col("node").alias("largest"), F.col("found").alias("pivot"))
+    known = (parted.select("node", "largest").distinct().join(sets, "node").join(pivots, "largest")
+             .select("node", "largest", F.size("found").alias("n"), F.size("pivot").alias("n_pivot"),
+                     against_pivot()("found", "pivot").alias("p"))
+             .join(alone, "node", "left")
+             .select("node", "largest", "n", "n_pivot", "p.lacks",
+                     (F.col("n") - F.coalesce("alone", F.lit(0)) - F.col("p.shared")).alias("beyond")))
+    placed = stored(parted.join(known, ["node", "largest"]), "placed_nodes")
     outside = placed.where("component <> largest").select(
-        "value", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("common").alias("common_x"))
-    possible = F.least("common", "common_x") * (1 + least) >= least * (F.col("n") + F.col("n_x")) - 1e-6
-    return (outside.join(placed, (outside["value"] == placed["value"]) & (F.col("component") != F.col("of_x")) & possible)
-            .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct())
+        "value", *[F.col(name).alias(f"{name}_x") for name in ("node", "component", "n", "lacks", "beyond")])
+    lacked = sum((F.bit_count(F.col("lacks")[i].bitwiseOR(F.col("lacks_x")[i])) for i in range(LACK_WORDS)), F.lit(0))
+    most = F.col("n_pivot") - lacked + F.least("beyond", "beyond_x")
+    possible = most * (1 + least) >= least * (F.col("n") + F.col("n_x")) - 1e-6
+    return (outside.join(placed, (outside["value"] == placed["value"]) & (F.col("component") != F.col("component_x")) & possible)
+            .select(F.greatest("node_x", "node").alias("a"), F.least("node_x", "node").alias("b")).distinct())
 
 
 def holders_of_shingles(sets: DataFrame) -> DataFrame:
@@ -178,7 +210,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, size: int = 5, least: fl
     found = components(linked)
     parted = stored(parted_values(mates, found), "parted_values")
     if not parted.isEmpty():
-        held = sets(parted.select("node"))
+        held = sets(parted.select(F.explode(F.array("node", "largest")).alias("node")))
         more = stored(verified(likely_pairs(joining_pairs(parted, held, least), nodes, least), held, least), "verified_links")
         if not more.isEmpty():
             found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
