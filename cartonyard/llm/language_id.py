@@ -46,10 +46,11 @@ def ngram_presence(text: str | None, flags: np.ndarray) -> np.ndarray:
     return found
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
+@F.arrow_udf(T.BinaryType())
 def presence(texts: pa.Array) -> pa.Array:
+    """The buckets of a text's n-grams in four bytes each."""
     flags = np.zeros(BUCKETS, np.bool_)
-    return pa.array([ngram_presence(t.as_py(), flags).astype(np.int32) for t in texts], pa.list_(pa.int32()))
+    return pa.array([ngram_presence(t.as_py(), flags).astype(np.int32).tobytes() for t in texts], pa.binary())
 
 
 @dataclass
@@ -115,7 +116,7 @@ def fit_languages(labelled: DataFrame, text: str, lang: str, key: str, most_per_
     rows = sorted((r for r in sample if r.found), key=lambda r: r.at)
     if not rows:
         return None
-    return fit_kernel_ridge([np.array(r.found) for r in rows], [r.label for r in rows])
+    return fit_kernel_ridge([np.frombuffer(r.found, np.int32) for r in rows], [r.label for r in rows])
 
 
 def language(df: DataFrame, model: LanguageModel | None, text: str | Column) -> Column:

@@ -47,14 +47,11 @@ def subword_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found, weights[found].astype(np.float32)
 
 
-BAG = T.StructType([T.StructField("found", T.ArrayType(T.IntegerType())), T.StructField("weights", T.ArrayType(T.FloatType()))])
-
-
-@F.arrow_udf(BAG)
+@F.arrow_udf(T.BinaryType())
 def bags(texts: pa.Array) -> pa.Array:
-    found, weights = zip(*(subword_bag(t.as_py()) for t in texts)) if len(texts) else ((), ())
-    return pa.StructArray.from_arrays([pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32())),
-                                       pa.array(list(weights), pa.list_(pa.float32()))], ["found", "weights"])
+    """Buckets and weights one after the other, in four bytes each."""
+    found = (subword_bag(t.as_py()) for t in texts)
+    return pa.array([ids.astype(np.int32).tobytes() + weights.tobytes() for ids, weights in found], pa.binary())
 
 
 @dataclass
@@ -117,8 +114,8 @@ def train(found: list[np.ndarray], weights: list[np.ndarray], toxic: np.ndarray,
     return ToxicityModel((scale * (vectors @ (softmax[:, 1] - softmax[:, 0]))).astype(np.float64), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text: str, toxic: str, key: str, most_toxic: int = 2500,
-                 most_clean: int = 5000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text: str, toxic: str, key: str, most_toxic: int = 1800,
+                 most_clean: int = 3600) -> ToxicityModel:
     """A model learnt from rows whose ``toxic`` is 0 or 1.
 
     At most about ``most_toxic`` and ``most_clean`` rows of the classes are
@@ -135,11 +132,15 @@ def fit_toxicity(labelled: DataFrame, text: str, toxic: str, key: str, most_toxi
     toxic_share, clean_share = most_toxic / counts[1], most_clean / counts[0]
     share = F.when(F.col(toxic) == 1, toxic_share).otherwise(clean_share)
     rows = (known.where(place < max(toxic_share, clean_share)).where(place < share).select(F.xxhash64(key).alias("at"), F.col(toxic).alias("toxic"), bags(text).alias("bag"))
-            .toPandas().sort_values("at"))
-    drawn = rows.toxic.value_counts()
-    if len(drawn) < 2:
+            .collect())
+    rows.sort(key=lambda row: row["at"])
+    toxic = np.array([row.toxic for row in rows], np.int64)
+    drawn = np.bincount(toxic, minlength=2)
+    if not drawn.all():
         return ToxicityModel(np.zeros(BUCKETS), -50.0)
-    model = train([np.asarray(b["found"]) for b in rows.bag], [np.asarray(b["weights"]) for b in rows.bag], rows.toxic.to_numpy())
+    halves = [(len(row.bag) // 8, row.bag) for row in rows]
+    model = train([np.frombuffer(bag, np.int32, n) for n, bag in halves],
+                  [np.frombuffer(bag, np.float32, n, 4 * n) for n, bag in halves], toxic)
     model.bias += float(np.log(counts[1] / counts[0]) - np.log(drawn[1] / drawn[0]))
     return model
 
