@@ -16,12 +16,20 @@ CHUNK_BYTES = 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of ``rows``, as they can be long, unless the session has a size of its own."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(rows))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder on the shared storage and read back.
 
     This cuts the lineage: tasks that are repeated after an executor is lost
     read the written rows instead of computing the steps before them again.
     """
+    small_batches(df.sparkSession)
     path = state_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -45,6 +53,7 @@ def read_bytes(path: str) -> bytes:
 
 def broadcast(spark: SparkSession, value):
     """A read-only value of proven size for every task."""
+    small_batches(spark)
     return spark.sparkContext.broadcast(value)
 
 

@@ -114,8 +114,8 @@ def train(found: list[np.ndarray], weights: list[np.ndarray], toxic: np.ndarray,
     return ToxicityModel((scale * (vectors @ (softmax[:, 1] - softmax[:, 0]))).astype(np.float64), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text: str, toxic: str, key: str, most_toxic: int = 1800,
-                 most_clean: int = 3600) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text: str, toxic: str, key: str, most_toxic: int = 1400,
+                 most_clean: int = 2600) -> ToxicityModel:
     """A model learnt from rows whose ``toxic`` is 0 or 1.
 
     At most about ``most_toxic`` and ``most_clean`` rows of the classes are
