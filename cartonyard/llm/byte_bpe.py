@@ -92,7 +92,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Vocabulary(dict):
     """Packed ids by piece of text; pieces are merged when they first come up."""
 
-    MOST_PIECES = 300_000  # kept for reuse; beyond it the memory starts anew
+    MOST_PIECES = 150_000  # kept for reuse; beyond it the memory starts anew
 
     def __init__(self, rank_file: bytes, pattern: str):
         lines = (line.split() for line in rank_file.splitlines() if line.strip())

@@ -60,7 +60,7 @@ def broadcast(spark: SparkSession, value):
 class WordHashes(dict):
     """64-bit hashes by word, remembered."""
 
-    MOST_WORDS = 200_000  # kept for reuse; beyond it the memory starts anew
+    MOST_WORDS = 100_000  # kept for reuse; beyond it the memory starts anew
 
     def __missing__(self, word: str | bytes) -> int:
         if len(self) >= self.MOST_WORDS:

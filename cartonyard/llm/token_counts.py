@@ -27,7 +27,7 @@ SPACE = "▁"  # stands for a space in the vocabulary
 class WordCounts(dict):
     """Number of tokens by word, the word without the first space before it."""
 
-    MOST_WORDS = 500_000  # kept for reuse; beyond it only the proved words stay
+    MOST_WORDS = 200_000  # kept for reuse; beyond it only the proved words stay
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -60,7 +60,7 @@ class ToxicityModel:
     bias: float
     known: dict[str, float] = field(default_factory=dict)
 
-    MOST_WORDS = 300_000  # kept for reuse; beyond it the memory starts anew
+    MOST_WORDS = 100_000  # kept for reuse; beyond it the memory starts anew
 
     def word(self, word: str) -> float:
         value = self.known.get(word)
