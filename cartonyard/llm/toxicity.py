@@ -89,7 +89,7 @@ def train(found: list[np.ndarray], weights: list[np.ndarray], toxic: np.ndarray,
     values = [vectors, softmax, bias]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     scale, step = 100.0, 0  # averages are small; this keeps the vectors so as well
-    for _ in range(epochs):
+    for _ in range(max(epochs, 50_000 // max(1, len(toxic)))):  # small samples take as many steps as others
         order = random.permutation(len(toxic))
         for start in range(0, len(order), 128):
             batch, step = order[start : start + 128], step + 1
