@@ -161,3 +161,9 @@ def shipping_terms(shiptype: str | Column, zone: str | Column) -> dict[str, Colu
 def cartons_of(balqty: str | Column, bistdp: str | Column) -> Column:
     """Balance in cartons; NULL when the pack is zero."""
     return F.try_divide(col_(balqty), col_(bistdp)).cast("decimal(18,3)")
+
+
+def numbered(number: Column, width: int) -> Column:
+    """A number as text with leading zeros up to ``width`` digits; a longer one keeps all its digits."""
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.lit(width), F.length(text)), F.lit("0"))

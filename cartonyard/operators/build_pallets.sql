@@ -17,7 +17,7 @@ WITH r AS (SELECT DISTINCT ON (source_file, row_no) * FROM packing_rows), t AS (
            customer, partno,
            CASE WHEN p IS NULL THEN '-'
                 WHEN TRY_CAST(p AS DOUBLE) = floor(TRY_CAST(p AS DOUBLE))
-                THEN 'P' || lpad(CAST(CAST(TRY_CAST(p AS DOUBLE) AS BIGINT) AS VARCHAR), 3, '0')
+                THEN 'P' || format('{:03d}', CAST(TRY_CAST(p AS DOUBLE) AS BIGINT))
                 ELSE p END AS pallet,
            CASE WHEN TRY_CAST(c AS DECIMAL(18, 3)) = floor(TRY_CAST(c AS DECIMAL(18, 3)))
                 THEN CAST(TRY_CAST(c AS DECIMAL(18, 3)) AS BIGINT) END AS ctn,
@@ -43,5 +43,5 @@ WITH r AS (SELECT DISTINCT ON (source_file, row_no) * FROM packing_rows), t AS (
 ), boxes AS (
     SELECT invoice, 'C' AS pallet_type, unnest(range(1, CAST(total AS BIGINT) + 1)) AS pallet_no, 1 AS pallet_total FROM loose
 ), a AS (SELECT * FROM named UNION ALL SELECT * FROM boxes)
-SELECT invoice, pallet_type, pallet_no, pallet_type || lpad(CAST(pallet_no AS VARCHAR), 3, '0') AS label, pallet_total
+SELECT invoice, pallet_type, pallet_no, pallet_type || format('{:03d}', pallet_no) AS label, pallet_total
 FROM a

@@ -7,6 +7,8 @@ invoices and no window spans more than one invoice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def orders_from_packing_list(iplans: DataFrame, consignees: DataFrame) -> dict[s
         F.sum("required_ctn").alias("required_ctn"), F.sum("packed_ctn").alias("packed_ctn"))
     inv = head.join(book, ["factory", "biac", "bishpc"], "left").join(counts, "invoice", "left")
     day = F.col("ship_date")
-    run4 = F.lpad(F.col("running_no").cast("string"), 4, "0")
+    run4 = R.numbered(F.col("running_no"), 4)
     terms = R.shipping_terms(F.col("ship_type"), F.col("zone"))
     invoices = inv.select(
         "invoice", "factory", "biac", "bishpc", "cust_name", "prefix_code", "zone_digit", "zone", "ship_date",
@@ -118,7 +120,7 @@ def issue_headers(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     fac = F.when(F.col("factory") == "INJ", "TI").otherwise("TW")
     return j.select(
         F.concat(fac, F.col("prefix_code"), (F.year("ship_date") % 10).cast("string"),
-                 F.lpad(F.col("running_seq").cast("string"), 4, "0"), F.col("ship_type")).alias("issue_no"),
+                 R.numbered(F.col("running_seq"), 4), F.col("ship_type")).alias("issue_no"),
         "invoice", "factory", "biac", "bishpc", "cust_name", "prefix_code", "zone_digit", "zone", "ship_date",
         "ship_type", F.when(F.col("_ot") == "-", "E").otherwise(F.col("_ot")).alias("order_type"),
         "running_seq", "references_id", "zone_code", "loading_area",
@@ -179,7 +181,7 @@ def stamp_plans(plans: DataFrame, headers: DataFrame, invoice_orders: DataFrame)
     """Each plan record's current invoice: the reference number of the last issue
     with an order for the plan's factory, affiliate, customer code and name,
     ship type, zone id and departure, in (departure, consignee prefix, running
-    number, reference) order; NULL when none matches.
+    number, reference) order; NULL when none matches.  NULL zone ids match each other.
 
     The issues are grouped to one row per match key before the join, so the
     plans meet a table no larger than the number of orders.
@@ -191,7 +193,9 @@ def stamp_plans(plans: DataFrame, headers: DataFrame, invoice_orders: DataFrame)
     last = o.groupBy(*key).agg(F.max_by("references_id", F.struct("etdtap", "prefix_code", "running_seq",
                                                                   "references_id")).alias("invoice"))
     p = O.distinct_records(plans).withColumn("factory", R.factory_of_file("file_name"))
-    return p.join(last, key, "left").select("file_name", "line_no", "pono", "partno", *key, "invoice")
+    last = last.select(F.struct(*key).alias("of"), "invoice")
+    same = reduce(Column.__and__, (p[k].eqNullSafe(F.col(f"of.{k}")) for k in key))
+    return p.join(last, same, "left").select("file_name", "line_no", "pono", "partno", *key, "invoice")
 
 
 def bind_tickets(picks: DataFrame, cartons: DataFrame, pack_details: DataFrame) -> tuple[DataFrame, DataFrame]:

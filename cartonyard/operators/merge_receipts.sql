@@ -21,7 +21,7 @@ WITH l0 AS (
     FROM rc GROUP BY ALL HAVING count(*) >= 2
 ), gk AS (
     SELECT *, CASE WHEN cls = 'TI1' THEN 'SD' ELSE 'SI' END || strftime(receivingdte, '%y%m%d')
-              || lpad(CAST(row_number() OVER (PARTITION BY receivingdte, cls ORDER BY file_name) AS VARCHAR), 2, '0')
+              || format('{:02d}', row_number() OVER (PARTITION BY receivingdte, cls ORDER BY file_name))
               AS merged_key
     FROM g
 ), ml AS (

@@ -48,13 +48,11 @@ def dimension_runs(specs: DataFrame) -> DataFrame:
     """Consecutive pallets of equal size collapsed into numbered ranges.
 
     Per invoice and pallet type, pallets in number order start a new run
-    when the size changes or a number is skipped.  Pallet sizes are given
-    in millimetres and reported divided by 10; boxes use the carton size.
+    when the size changes or a number is skipped.  Sizes are centimetres.
     A one-pallet run reads ``n-n``.
     """
-    div = F.when(F.col("pallet_type") == "P", F.lit(10)).otherwise(F.lit(1))
     s = specs.select("invoice", "pallet_type", "pallet_no",
-                     *[F.floor(F.col(c) / div).cast("bigint").alias(c) for c in ("width", "length", "height")])
+                     *[F.floor(F.col(c)).cast("bigint").alias(c) for c in ("width", "length", "height")])
     w = Window.partitionBy("invoice", "pallet_type").orderBy("pallet_no")
     size = F.struct("width", "length", "height")
     new_run = (F.lag(size).over(w).isNull() | (F.lag(size).over(w) != size)
@@ -74,8 +72,7 @@ def dimension_groups(specs: DataFrame, tickets: DataFrame) -> DataFrame:
     """Legacy size records per invoice and pallet size.
 
     Lowest and highest pallet number (an unnumbered pallet counts as 1),
-    ticket count, volume ``w·l·h / 10^6`` per pallet times pallets,
-    truncated, and a label ``P/NO.a-b`` (``P/NO.a`` for one number).
+    ticket count, one pallet's volume ``w·l·h / 10^6`` truncated, and a label ``P/NO.a-b`` (``P/NO.a`` for one number).
     """
     per_pallet = tickets.groupBy("invoice", "pallet_type", "pallet_no").agg(F.count("*").alias("_t"))
     s = specs.join(per_pallet, ["invoice", "pallet_type", "pallet_no"], "left").withColumn(
@@ -85,7 +82,7 @@ def dimension_groups(specs: DataFrame, tickets: DataFrame) -> DataFrame:
         F.sum(F.coalesce("_t", F.lit(0))).alias("tickets"))
     label = F.when(F.col("low") == F.col("high"), F.concat(F.lit("P/NO."), F.col("low").cast("string"))) \
         .otherwise(F.concat(F.lit("P/NO."), F.col("low").cast("string"), F.lit("-"), F.col("high").cast("string")))
-    vol = F.floor(F.col("width") * F.col("length") * F.col("height") * F.col("pallets") / F.lit(1000000))
+    vol = F.floor(F.col("width") * F.col("length") * F.col("height") / F.lit(1000000))
     line = F.row_number().over(Window.partitionBy("invoice").orderBy("low", "width", "length", "height"))
     return g.select("invoice", line.cast("bigint").alias("line_no"), "low", "high", label.alias("range"),
                     "width", "length", "height", F.col("tickets").cast("bigint").alias("tickets"),

@@ -31,9 +31,9 @@ SELECT biac, bishpc, shiptype, etdtap, order_group, pc, commercial, order_type,
        seed + row_number() OVER (PARTITION BY prefix_code ORDER BY etdtap, biac, bishpc, shiptype, order_group, pc,
                                  commercial, order_type, bioabt NULLS LAST, zone) AS running_seq,
        CAST(year(etdtap) % 10 AS VARCHAR) || strftime(etdtap, '%m%d') || zl
-           || lpad(CAST(row_number() OVER (PARTITION BY etdtap, zl ORDER BY biac, bishpc, shiptype, order_group, pc,
-                                           commercial, order_type, bioabt NULLS LAST, zone) AS VARCHAR), 3, '0') AS zone_code,
+           || format('{:03d}', row_number() OVER (PARTITION BY etdtap, zl ORDER BY biac, bishpc, shiptype, order_group, pc,
+                                           commercial, order_type, bioabt NULLS LAST, zone)) AS zone_code,
        'S' || prefix_code || '-' || strftime(etdtap, '%Y%m%d') || '-'
-           || lpad(CAST(row_number() OVER (PARTITION BY prefix_code, etdtap ORDER BY biac, bishpc, shiptype, order_group, pc,
-                                           commercial, order_type, bioabt NULLS LAST, zone) AS VARCHAR), 4, '0') AS references_id
+           || format('{:04d}', row_number() OVER (PARTITION BY prefix_code, etdtap ORDER BY biac, bishpc, shiptype, order_group, pc,
+                                           commercial, order_type, bioabt NULLS LAST, zone)) AS references_id
 FROM b

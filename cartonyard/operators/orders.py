@@ -186,9 +186,9 @@ def number_invoices(orders: DataFrame, consignees: DataFrame, factory: str = "IN
         *ORDER_KEY, "prefix_code",
         (F.coalesce("_seed", F.lit(1)) + F.row_number().over(by_prefix)).cast("bigint").alias("running_seq"),
         F.concat((F.year(etd) % 10).cast("string"), F.date_format(etd, "MMdd"), F.col("zone_letter"),
-                 F.lpad(F.row_number().over(by_letter).cast("string"), 3, "0")).alias("zone_code"),
+                 R.numbered(F.row_number().over(by_letter), 3)).alias("zone_code"),
         F.concat(F.lit("S"), F.col("prefix_code"), F.lit("-"), F.date_format(etd, "yyyyMMdd"), F.lit("-"),
-                 F.lpad(F.row_number().over(by_day).cast("string"), 4, "0")).alias("references_id"))
+                 R.numbered(F.row_number().over(by_day), 4)).alias("references_id"))
 
 
 def consignee_counters(invoices: DataFrame, consignees: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def publish_receipts(lines: DataFrame) -> DataFrame:
     total = F.sum("plnctn").over(Window.partitionBy("receivingkey"))
     day = F.col("receivingdte")
     managing = F.concat(F.lit("BD"), (F.year(day) % 10).cast("string"), F.date_format(day, "MMdd"),
-                        F.lpad(F.col("_n").cast("string"), 6, "0"))
+                        R.numbered(F.col("_n"), 6))
     return numbered.select(
         "receivingkey", "partno", "receivingseq", managing.alias("managing_no"),
         route["tagrp"].alias("tagrp"), route["whs"].alias("whs"), "plnctn",
@@ -211,7 +211,7 @@ def merge_receipts(lines: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     num = F.row_number().over(Window.partitionBy("receivingdte", "cls").orderBy("file_name"))
     prefix = F.when(F.col("cls") == "TI1", "SD").otherwise("SI")
     groups = groups.withColumn("merged_key", F.concat(prefix, F.date_format("receivingdte", "yyMMdd"),
-                                                      F.lpad(num.cast("string"), 2, "0")))
+                                                      R.numbered(num, 2)))
     members = receipts.join(groups, ["receivingdte", "file_name", "cls"]).select(
         "merged_key", "receivingkey", "file_name", "cls", "olderkey", "members")
     mlines = cand.join(members.select("receivingkey", "merged_key", "olderkey", "members"), "receivingkey")

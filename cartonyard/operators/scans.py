@@ -91,7 +91,7 @@ def tracking_messages(events: DataFrame, cartons: DataFrame) -> DataFrame:
         F.coalesce("caseno", F.lit(0)).cast("bigint").alias("case_no"), "shelve",
         F.coalesce("palletno", F.lit("-")).alias("pallet_no"), (F.col("stockquantity") > 0).alias("on_stock"),
         F.col("receive_type").alias("event_trigger"), F.coalesce("emp_id", F.lit("NO")).alias("emp_id"))
-    body = F.struct(*[c for c in TRACKING_FIELDS if c != "event_id"])
+    body = F.struct(*TRACKING_FIELDS)
     return out.withColumn("message", F.to_json(body, {"ignoreNullFields": "false"}))
 
 

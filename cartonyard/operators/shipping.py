@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartonyard.functions import rules as R
 from cartonyard.operators.tables import number_rows
 
 REVISION_ORDER = ("upddte", "file_name", "line_no")
@@ -31,7 +32,7 @@ def _pallet_label(c: Column) -> Column:
     n = c.try_cast("double")
     whole = n.isNotNull() & (n == F.floor(n))
     return (F.when(c.isNull(), F.lit("-"))
-            .when(whole, F.concat(F.lit("P"), F.lpad(n.cast("bigint").cast("string"), 3, "0")))
+            .when(whole, F.concat(F.lit("P"), R.numbered(n.cast("bigint"), 3)))
             .otherwise(c))
 
 
@@ -122,7 +123,7 @@ def build_pallets(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
     pallet and plan with the cartons packed from that plan.
     """
     units = pallet_units(packed_rows(matched))
-    label = F.concat(F.col("pallet_type"), F.lpad(F.col("pallet_no").cast("string"), 3, "0"))
+    label = F.concat(F.col("pallet_type"), R.numbered(F.col("pallet_no"), 3))
     pallets = units.groupBy("invoice", "pallet_type", "pallet_no").agg(
         F.sum("n").cast("bigint").alias("pallet_total")).select(
         "invoice", "pallet_type", "pallet_no", label.alias("label"), "pallet_total")
@@ -150,8 +151,8 @@ def issue_tickets(matched: DataFrame, as_of, seed: int | Column = 1) -> DataFram
     year_digit = (F.year(F.lit(as_of).cast("date")) % 10).cast("string")
     number = (F.col("_first") + F.col("_k")).cast("string")
     return tickets.select(
-        F.concat(F.lit("V"), year_digit, F.lpad(number, 8, "0")).alias("ticket_no"), "invoice",
-        F.concat(F.col("pallet_type"), F.lpad(F.col("pallet_no").cast("string"), 3, "0")).alias("label"),
+        F.concat(F.lit("V"), year_digit, R.numbered(number, 8)).alias("ticket_no"), "invoice",
+        F.concat(F.col("pallet_type"), R.numbered(F.col("pallet_no"), 3)).alias("label"),
         "source_file", "row_no", (F.col("seq0") + F.col("_k") + 1).cast("bigint").alias("seq"),
         "pallet_type", "pallet_no", "plan_file", "plan_line")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from cartonyard.plans.storage import path_exists
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -38,7 +39,7 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str,
     """All rows written by ``write_batch`` (optionally only earlier batches)."""
     full = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     full = StructType(list(full.fields) + [StructField("micro_batch", LongType())])
-    if not os.path.isdir(folder) and "://" not in folder:
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(folder)
     if before is not None:

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonyard.plans.storage import path_exists
 from cartonyard.sources import edi
 from cartonyard.streaming.common import read_batches, read_stream, run_to_end, write_batch
 
@@ -46,4 +47,4 @@ def stream_edi_files(spark: SparkSession, files_path: str, state: str,
 def loaded_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
     """The record and reject tables written by :func:`stream_edi_files`."""
     return {k: spark.read.parquet(os.path.join(state, k)).drop("micro_batch")
-            for k in ("plans", "receipts", "rejects") if os.path.isdir(os.path.join(state, k))}
+            for k in ("plans", "receipts", "rejects") if path_exists(spark, os.path.join(state, k))}

@@ -8,7 +8,7 @@ WITH e AS (SELECT DISTINCT ON (event_id) * FROM scan_events), t AS (
            e.receive_type AS event_trigger, coalesce(e.emp_id, 'NO') AS emp_id
     FROM e JOIN cartons c ON e.part_no = c.partno AND e.serial_no = c.runningno
 )
-SELECT *, CAST(to_json({'whs': whs, 'factory': factory, 'rec_date': rec_date, 'invoice_no': invoice_no,
+SELECT *, CAST(to_json({'event_id': event_id, 'whs': whs, 'factory': factory, 'rec_date': rec_date, 'invoice_no': invoice_no,
                        'part_no': part_no, 'serial_no': serial_no, 'lot_no': lot_no, 'case_no': case_no,
                        'shelve': shelve, 'pallet_no': pallet_no, 'on_stock': on_stock,
                        'event_trigger': event_trigger, 'emp_id': emp_id}) AS VARCHAR) AS message

@@ -196,12 +196,11 @@ SPECS = [
 
 def test_dimension_runs_against_python(spark):
     got = notices.dimension_runs(spark.createDataFrame(SPECS, SPEC_COLS))
-    div = {"P": 10, "C": 1}
     runs = []
     for inv_no, ptype in sorted({(s[0], s[1]) for s in SPECS}):
         pallets = sorted((s for s in SPECS if s[:2] == (inv_no, ptype)), key=lambda s: s[2])
         for s in pallets:
-            size = tuple(None if v is None else int(v // div[ptype]) for v in s[3:])
+            size = tuple(None if v is None else int(v) for v in s[3:])
             if runs and runs[-1][:2] == [inv_no, ptype] and runs[-1][4] == size and runs[-1][3] == s[2] - 1:
                 runs[-1][3] = s[2]
                 runs[-1][5] += 1
@@ -229,7 +228,7 @@ def test_dimension_groups_against_python(spark):
         n_tickets = sum(1 for t in tickets for s in members if t == (s[0], s[1], s[2]) and s[2] is not None)
         lo, hi = min(nos), max(nos)
         label = f"P/NO.{lo}" if lo == hi else f"P/NO.{lo}-{hi}"
-        vol = None if w is None else int((w * ln * h * len(members)) // 1000000)
+        vol = None if w is None else int((w * ln * h) // 1000000)
         rows.append((inv_no, lo, hi, label, w, ln, h, n_tickets, vol))
     expected = []
     for inv_no in sorted({r[0] for r in rows}):
