@@ -6,7 +6,8 @@ Pending pairs wait in a rank queue: one bucket of positions per merge rank,
 and a two-level bitmap of the buckets in use, in which find-first-set gives
 the next rank.  Pieces are linked lists, so a merge touches only its two
 neighbours and entries that a merge made stale are skipped when they come up.
-A piece of n bytes takes about n steps, however long it is.
+A piece of n bytes takes about n steps, however long it is.  The short pieces
+of a batch share one queue, in which a step merges the same pair in all of them.
 
 Null texts encode to no ids.
 """
@@ -14,8 +15,10 @@ Null texts encode to no ids.
 from __future__ import annotations
 
 import base64
+import sys
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,43 +31,55 @@ from cartonyard.llm.shared import broadcast, chunks, read_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class RankQueue(dict):
+    """Positions of pending pairs by merge rank.
+
+    The ranks in use are bits in blocks of 256, and the blocks in use are bits as well.
+    """
+
+    def __init__(self):
+        self.blocks: dict[int, int] = {}
+        self.used = 0
+
+    def __missing__(self, rank: int) -> list[int]:
+        self[rank] = bucket = []
+        block = rank >> 8
+        self.blocks[block] = self.blocks.get(block, 0) | 1 << (rank & 255)
+        self.used |= 1 << block
+        return bucket
+
+    def first(self) -> int:
+        """The lowest rank in use."""
+        block = (self.used & -self.used).bit_length() - 1
+        bits = self.blocks[block]
+        return block << 8 | (bits & -bits).bit_length() - 1
+
+    def take(self, rank: int) -> list[int]:
+        """The positions of a rank, which is out of use then."""
+        block = rank >> 8
+        self.blocks[block] ^= 1 << (rank & 255)
+        if not self.blocks[block]:
+            self.used ^= 1 << block
+        return self.pop(rank)
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece."""
+    """The ids of one piece, of any length."""
     size, rank_of = len(piece), ranks.get
     after = list(range(1, size + 2))
     before = list(range(-1, size))
     pair = [rank_of(piece[at : at + 2], -1) for at in range(size - 1)]  # rank of the pair that starts here, or -1
     pair.append(-1)
-    buckets: dict[int, list[int]] = {}  # heaps of positions by rank
-    blocks: dict[int, int] = {}  # bits of the ranks in use by block of 256
-    used = 0  # bits of the blocks in use
-    fresh = [(at, rank) for at, rank in enumerate(pair) if rank >= 0]
-    while fresh or used:
-        for at, rank in fresh:
-            if rank in buckets:
-                heappush(buckets[rank], at)
-            else:
-                buckets[rank] = [at]
-                block = rank >> 8
-                if used >> block & 1:
-                    blocks[block] |= 1 << (rank & 255)
-                else:
-                    blocks[block] = 1 << (rank & 255)
-                    used |= 1 << block
-        fresh = []
-        block = (used & -used).bit_length() - 1
-        bits = blocks[block]
-        rank = block << 8 | (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
-        if len(bucket) > 1:
-            at = heappop(bucket)
-        else:
-            at = bucket[0]
-            del buckets[rank]
-            bits &= bits - 1
-            blocks[block] = bits
-            if not bits:
-                used &= used - 1
+    queue = RankQueue()  # of heaps, as the leftmost of equal pairs goes first
+    for at, rank in enumerate(pair):
+        if rank >= 0:
+            queue[rank].append(at)
+    while queue:
+        rank = queue.first()
+        bucket = queue[rank]
+        at = heappop(bucket)
+        if not bucket:
+            queue.take(rank)
         if pair[at] != rank:
             continue  # stale
         gone = after[at]
@@ -72,15 +87,14 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         pair[gone] = pair[at] = -1
         if end < size:
             before[end] = at
-            rank = rank_of(piece[at : after[end]], -1)
+            pair[at] = rank = rank_of(piece[at : after[end]], -1)
             if rank >= 0:
-                pair[at] = rank
-                fresh.append((at, rank))
+                heappush(queue[rank], at)
         left = before[at]
         if left >= 0:
             pair[left] = rank = rank_of(piece[left:end], -1)
             if rank >= 0:
-                fresh.append((left, rank))
+                heappush(queue[rank], left)
     ids, at = [], 0
     while at < size:
         end = after[at]
@@ -89,14 +103,77 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Ranks of pairs of tokens, for whole arrays of pairs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)])
+        self.gap = max(ranks.values()) + 1  # an id that no pair has
+        found = [(left << 32 | right, rank) for token, rank in ranks.items() for cut in range(1, len(token))
+                 if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None]
+        found.append((self.gap << 32, -1))
+        self.pairs, self.ranks = np.array(sorted(found)).T.copy()
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or -1."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs[:-1], pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], -1)
+
+
+def merge_pieces(pieces: list[bytes], rank_of: PairRanks) -> list[bytes]:
+    """The packed ids of many short pieces, merged side by side in one queue.
+
+    Each step merges the leftmost pair of the lowest rank in every piece that has one.
+    """
+    sizes = np.array([len(piece) for piece in pieces])
+    owner = np.repeat(np.arange(len(pieces)), sizes + 1)  # a gap follows each piece
+    gaps = np.cumsum(sizes + 1) - 1
+    ids = rank_of.bytes[np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)]
+    ids[gaps] = rank_of.gap
+    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    pair = np.append(rank_of(ids[:-1], ids[1:]), -1)
+    queue = RankQueue()
+    order = np.argsort(pair, kind="stable")[np.count_nonzero(pair < 0) :]
+    starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+    for rank, bucket in zip(pair[order[starts]].tolist(), np.split(order, starts[1:])):
+        queue[rank].extend(bucket.tolist())
+    while queue:
+        rank = queue.first()
+        at = np.array(queue.take(rank))
+        at = at[pair[at] == rank]  # the others are stale
+        if len(at) > 1:
+            at.sort()
+            later = np.diff(owner[at], prepend=-1) == 0
+            if later.any():
+                queue[rank].extend(at[later].tolist())
+                at = at[~later]
+        gone = after[at]
+        end, left = after[gone], before[at]
+        ids[at], ids[gone], pair[gone] = rank, -1, -1
+        after[at], before[end] = end, at
+        changed = np.concatenate((at, left))
+        pair[changed] = ranks = rank_of(ids[changed], np.concatenate((ids[end], ids[at])))
+        for place, rank in zip(changed.tolist(), ranks.tolist()):
+            if rank >= 0:
+                queue[rank].append(place)
+    ids[gaps] = -1
+    kept = ids >= 0
+    ends = (4 * np.cumsum(np.bincount(owner[kept], minlength=len(pieces)))).tolist()
+    packed = ids[kept].astype(np.int32).tobytes()
+    return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class Vocabulary(dict):
-    """Packed ids by piece of text; pieces are merged when they first come up."""
+    """Packed ids by piece of text; the short pieces of a batch that are new are merged together."""
 
     MOST_PIECES = 150_000  # kept for reuse; beyond it the memory starts anew
+    SHORT = 64  # characters; longer pieces are merged alone and not kept
 
     def __init__(self, rank_file: bytes, pattern: str):
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.pair_ranks = PairRanks(self.ranks)
         self.split = regex.compile(pattern).findall
         tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
@@ -106,20 +183,31 @@ class Vocabulary(dict):
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode()
         whole = self.ranks.get(raw)
-        ids = [whole] if whole is not None else merge_piece(raw, self.ranks)
-        packed = np.array(ids, np.int32).tobytes()
-        if len(raw) <= 64:
-            if len(self) >= self.MOST_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        return np.array([whole] if whole is not None else merge_piece(raw, self.ranks), np.int32).tobytes()
+
+    def learn(self, pieces: set[str]) -> None:
+        """Merge those short pieces that aren't known."""
+        new = pieces - self.keys()
+        if len(self) + len(new) > self.MOST_PIECES:
+            self.clear()
+            new = pieces
+        merged = {}
+        for piece in new:
+            if len(piece) <= self.SHORT:
+                raw = piece.encode()
+                whole = self.ranks.get(raw)
+                if whole is None:
+                    merged[piece] = raw
+                else:
+                    self[piece] = whole.to_bytes(4, sys.byteorder)
+        if merged:
+            self.update(zip(merged, merge_pieces(list(merged.values()), self.pair_ranks)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        parts, ends = [], [0]
-        for text in texts.to_pylist():
-            ids = b"".join(map(self.__getitem__, self.split(text))) if text else b""
-            parts.append(ids)
-            ends.append(ends[-1] + len(ids) // 4)
+        pieces = [self.split(text) if text else [] for text in texts.to_pylist()]
+        self.learn(set(chain.from_iterable(pieces)))
+        parts = [b"".join(map(self.__getitem__, part)) for part in pieces]
+        ends = np.cumsum([0, *(len(part) // 4 for part in parts)])
         values = np.frombuffer(b"".join(parts), np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
