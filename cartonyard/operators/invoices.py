@@ -165,16 +165,13 @@ def issue_pallets(pallets: DataFrame, specs: DataFrame) -> DataFrame:
         "invoice", "pallet_type", "pallet_no", "label", "pallet_total", "width", "length", "height", "weight")
 
 
-def issue_pack_details(tickets: DataFrame, iplans: DataFrame) -> DataFrame:
-    """One pack detail per ticket: PO, part, standard pack as quantity, pallet label.
-
-    A packing-list invoice ships as one group, so the order group is the invoice.
-    """
-    p = iplans.select("invoice", "plan_file", "plan_line", "pono", "partno", "bistdp").dropDuplicates(
-        ["invoice", "plan_file", "plan_line"])
+def issue_pack_details(tickets: DataFrame, iplans: DataFrame, rules: DataFrame) -> DataFrame:
+    """One pack detail per ticket: PO, part, standard pack as quantity, pallet label and the PO's order group."""
+    p = O.with_order_group(iplans.select("invoice", "plan_file", "plan_line", "pono", "partno", "bistdp", "bishpc")
+                           .dropDuplicates(["invoice", "plan_file", "plan_line"]), rules)
     return tickets.join(p, ["invoice", "plan_file", "plan_line"], "left").select(
         "ticket_no", "invoice", "pono", "partno", F.col("bistdp").alias("qty"), "label", "seq",
-        F.col("invoice").alias("order_group"))
+        "order_group")
 
 
 def stamp_plans(plans: DataFrame, headers: DataFrame, invoice_orders: DataFrame) -> DataFrame:

@@ -35,9 +35,13 @@ def _stamp(as_of) -> tuple[Column, Column]:
     return F.date_format(ts, "yyyyMMdd"), F.date_format(ts, "HHmmss")
 
 
-def operator_code(zone_digit: Column) -> Column:
-    """The operator serving a consignee's territory (its zone digit)."""
-    return F.concat(F.lit(OPERATOR_PREFIX), F.lpad(F.coalesce(zone_digit, F.lit(0)).cast("string"), 6, "0"))
+def with_operator(invoices: DataFrame, territories: DataFrame) -> DataFrame:
+    """Invoices with the ``operator`` who serves their consignee's territory, ``.`` if nobody does."""
+    code = F.concat(F.lit(OPERATOR_PREFIX), F.lpad(F.max("emp_code"), 6, "0"))
+    served = territories.groupBy("factory", F.col("aff_code").alias("biac"), F.col("cust_code").alias("bishpc")).agg(
+        code.alias("_operator"))
+    return (invoices.join(served, ["factory", "biac", "bishpc"], "left")
+            .withColumn("operator", F.coalesce("_operator", F.lit(NOTICE_BLANK))).drop("_operator"))
 
 
 def pallet_field(pallet_type: Column, pallet_no: Column) -> Column:
@@ -107,37 +111,38 @@ def notice_summaries(invoices: DataFrame, lines: DataFrame, as_of) -> DataFrame:
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("AV01"), txt(F.lit(NOTICE_BLANK), 50), txt(F.concat(F.lit("LOADING AT "), F.col("loading_area")), 50),
-        txt("packing", 50), num(F.round("_ctn", 0), 9), F.lit("1"), txt(operator_code(F.col("zone_digit")), 10),
+        txt("packing", 50), num(F.round("_ctn", 0), 9), F.lit("1"), txt("operator", 10),
         day, time, F.lit(" "))
     return j.select("invoice", F.lit(2).alias("section"), F.lit(1).cast("bigint").alias("ordinal"),
-                    line.alias("line"), operator_code(F.col("zone_digit")).alias("operator"))
+                    line.alias("line"), "operator")
 
 
 def notice_pallet_lines(invoices: DataFrame, tickets: DataFrame, as_of) -> DataFrame:
-    """``AW00``: cartons and pieces per (pallet, part, PO), in that order, 130 characters."""
-    g = tickets.groupBy("invoice", "pallet_type", "pallet_no", "partno", "pono").agg(
-        F.count("*").alias("ctn"), F.first("qty").alias("pack"))
-    j = g.join(invoices.select("invoice", "biac", "zone_code", "ship_type", "zone_digit"), "invoice")
+    """``AW00``: cartons and pieces per (pallet, part, PO, pack), in that order, 130 characters."""
+    g = tickets.groupBy("invoice", "pallet_type", "pallet_no", "partno", "pono", F.col("qty").alias("pack")).agg(
+        F.count("*").alias("ctn"))
+    j = g.join(invoices.select("invoice", "biac", "zone_code", "ship_type", "operator"), "invoice")
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("AW00"), txt("invoice", 10), txt("biac", 8), txt("zone_code", 10), txt("partno", 25), txt("pono", 15),
         num("pack", 7), txt(pallet_field(F.col("pallet_type"), F.col("pallet_no")), 12), num("ctn", 5),
-        num(F.col("ctn") * F.col("pack"), 9), txt("ship_type", 1), txt(operator_code(F.col("zone_digit")), 10),
+        num(F.col("ctn") * F.col("pack"), 9), txt("ship_type", 1), txt("operator", 10),
         day, time)
-    ordinal = F.row_number().over(Window.partitionBy("invoice").orderBy("pallet_type", "pallet_no", "partno", "pono"))
+    ordinal = F.row_number().over(Window.partitionBy("invoice").orderBy(
+        "pallet_type", "pallet_no", "partno", "pono", "pack"))
     return j.select("invoice", F.lit(3).alias("section"), ordinal.cast("bigint").alias("ordinal"), line.alias("line"))
 
 
 def notice_cartons(invoices: DataFrame, tickets: DataFrame, as_of) -> DataFrame:
     """``BH00``: one 160-character record per ticket; lot and serial are ``.``
     until the ticket is scanned to a carton."""
-    j = tickets.join(invoices.select("invoice", "biac", "ship_date", "zone_digit"), "invoice")
+    j = tickets.join(invoices.select("invoice", "biac", "ship_date", "operator"), "invoice")
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("BH00"), txt("biac", 8), txt("invoice", 10), txt(F.date_format("ship_date", "yyyyMMdd"), 8),
         txt(pallet_field(F.col("pallet_type"), F.col("pallet_no")), 12), txt("partno", 25),
         txt(F.coalesce("lot_no", F.lit(".")), 8), F.lit("000"), txt(F.coalesce("carton_id", F.lit(".")), 18),
-        txt("partname", 25), txt("pono", 15), txt(operator_code(F.col("zone_digit")), 10), day, time)
+        txt("partname", 25), txt("pono", 15), txt("operator", 10), day, time)
     ordinal = F.row_number().over(Window.partitionBy("invoice").orderBy(
         "pallet_type", "pallet_no", "partno", "pono", "seq", "ticket_no"))
     return j.select("invoice", F.lit(4).alias("section"), ordinal.cast("bigint").alias("ordinal"), line.alias("line"))
@@ -145,12 +150,12 @@ def notice_cartons(invoices: DataFrame, tickets: DataFrame, as_of) -> DataFrame:
 
 def notice_sizes(invoices: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     """``BR00``: one 120-character size record per run of equal pallets."""
-    j = runs.join(invoices.select("invoice", "zone_digit"), "invoice")
+    j = runs.join(invoices.select("invoice", "operator"), "invoice")
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("BR00"), txt("invoice", 10), num("line_no", 2), txt("range", 50), num("width", 4), num("length", 4),
         num("height", 4), num("pallets", 3), num(F.lit(0), 5), txt(F.lit(NOTICE_UNIT), 10),
-        txt(operator_code(F.col("zone_digit")), 10), day, time)
+        txt("operator", 10), day, time)
     return j.select("invoice", F.lit(5).alias("section"), F.col("line_no").alias("ordinal"), line.alias("line"))
 
 

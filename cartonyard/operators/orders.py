@@ -138,6 +138,26 @@ def order_headers(plans: DataFrame, rules: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.round(F.sum(F.try_divide("balqty", "bistdp")), 0), F.lit(0)).cast("bigint").alias("ctn"))
 
 
+COMMODITY_KEY = ["factory", "biac", "bishpc", "shiptype", "etdtap", "order_group", "pc", "commercial", "ordertype",
+                 "bioabt", "bicomd"]
+
+
+def commodity_plans(plans: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every distinct plan record with its factory and, for INJ, its order group."""
+    p = with_order_group(with_factory(distinct_records(plans)), rules)
+    return p.withColumn("order_group", F.when(F.col("factory") == "INJ", F.col("order_group")))
+
+
+def commodity_orders(grouped: DataFrame) -> DataFrame:
+    """Orders of both factories split by commodity, whatever the departure; orders without cartons are left out.
+
+    ``plans`` counts records, superseded revisions included, and ``lines`` the distinct (part, PO).
+    """
+    return grouped.groupBy(*COMMODITY_KEY).agg(
+        F.count("*").alias("plans"), F.count_distinct("partno", F.trim("pono")).alias("lines"),
+        F.round(F.sum(F.try_divide("balqty", "bistdp")), 0).cast("bigint").alias("ctn")).filter("ctn > 0")
+
+
 def order_lines(plans: DataFrame, line_key: list[str] = LINE_KEY) -> DataFrame:
     """Fold all revisions of each PO line into one order line.
 

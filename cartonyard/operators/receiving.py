@@ -172,15 +172,36 @@ def publish_receipts(lines: DataFrame) -> DataFrame:
         total.cast("decimal(18,3)").alias("header_plnctn"))
 
 
-def republish_lines(published: DataFrame, fresh: DataFrame, received: DataFrame) -> DataFrame:
-    """A later publication: lines with nothing received are replaced by the
-    new plan and number; started lines keep their number and counts but
-    take the new plan."""
-    started = received.filter(F.col("recctn") > 0).select("receivingkey", "partno", F.lit(True).alias("_started"))
-    old = published.select("receivingkey", "partno", F.col("managing_no").alias("_old_no"))
-    j = fresh.join(old, ["receivingkey", "partno"], "left").join(started, ["receivingkey", "partno"], "left")
-    return j.withColumn("managing_no", F.when(F.col("_started"), F.col("_old_no")).otherwise(F.col("managing_no"))
-                        ).drop("_old_no", "_started")
+def republish_receipts(lines: DataFrame, floor: DataFrame, as_of=None) -> DataFrame:
+    """Publish receipts again over the lines that the floor holds.
+
+    Lines with nothing received are replaced; started ones keep their counts
+    and number but take the new plan; lines that only the floor has stay.
+    New and replaced lines are numbered on from the highest number that the
+    floor has for ``as_of``, by default the day of its latest line.
+    """
+    key = ["receivingkey", "partno"]
+    held = floor.dropDuplicates(key).select(*key, F.col("plnctn").alias("_plan"), F.col("recctn").alias("_received"),
+                                            F.col("rvmanagingno").alias("_number"), F.lit(True).alias("_held"))
+    day = F.lit(as_of).cast("date") if as_of is not None else F.to_date(F.max("sysdte"))
+    day = floor.agg(day.alias("day")).first().day
+    prefix = f"BD{day.year % 10}{day:%m%d}" if day else "BD"
+    last = held.filter(F.col("_number").startswith(prefix)).agg(
+        F.max(F.substring("_number", len(prefix) + 1, 20).try_cast("bigint"))).first()[0] or 0
+    action = (F.when(F.col("_held").isNull(), "new").when(F.col("_sent").isNull(), "kept")
+              .when(F.col("_received") > 0, "updated").otherwise("replaced"))
+    j = (lines.select(*key, "plnctn", F.lit(True).alias("_sent")).join(held, key, "full_outer")
+         .withColumn("action", action)
+         .withColumn("plnctn", F.when(F.col("action") == "kept", F.col("_plan")).otherwise(F.col("plnctn"))))
+    fresh = F.col("action").isin("new", "replaced")
+    j = number_rows(j.withColumn("_n", fresh.cast("bigint")), "_place", order=key, group=["receivingkey"],
+                    start=last + 1, weight="_n")
+    total = F.sum("plnctn").over(Window.partitionBy("receivingkey"))
+    return j.select(
+        *key, "action", F.col("plnctn").cast("decimal(18,3)").alias("plnctn"),
+        F.when(fresh, F.lit(0)).otherwise(F.col("_received")).cast("decimal(18,3)").alias("recctn"),
+        F.when(fresh, F.concat(F.lit(prefix), R.numbered(F.col("_place"), 6))).otherwise(F.col("_number")).alias("managing_no"),
+        total.cast("decimal(18,3)").alias("header_plnctn"))
 
 
 def merge_receipts(lines: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:

@@ -75,6 +75,41 @@ def fifo_pick_list(cartons: DataFrame, part: str, match: str = "exact", pivot: i
     return numbered.select("pos", "fifo_month", "partno", "lotno", "runningno", "shelve", "palletno")
 
 
+def reserve_cartons(lines: DataFrame, cartons: DataFrame, as_of=None, pivot: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Reserve the oldest pickable cartons for open order lines: (demand, pick list).
+
+    Lines that depart on or after ``as_of`` take their part's cartons in
+    departure order.  Both sides are numbered per part, so a line's needs are
+    places in the part's queue of cartons, and each place finds its carton by
+    an equality join.
+    """
+    line = ["etdtap", "biac", "bishpc", "shiptype", "pono"]
+    open_lines = lines.filter((F.col("ctn") > 0) & ~F.col("deleteflg").eqNullSafe("D"))
+    if as_of is not None:
+        open_lines = open_lines.filter(F.col("etdtap") >= F.lit(as_of).cast("date"))
+    demand = number_rows(open_lines.select(*line, "partno", F.ceil("ctn").cast("bigint").alias("need")), "first_place",
+                         order=line, group=["etdtap"], partition=["partno"], weight="need")
+    pickable = in_stock(cartons.filter(F.col("stockquantity") > 0), R.PICKABLE_EXCLUDED)
+    supply = number_rows(_decoded(pickable.select("runningno", "partno", "lotno", "shelve"), pivot), "place",
+                         order=["fifo_month", "lotno", "runningno"], group=["fifo_month", "lotno"], partition=["partno"])
+    stocked = supply.groupBy("partno").agg(F.max("place").alias("stocked"))
+    served = demand.join(stocked, "partno").filter(F.col("first_place") <= F.col("stocked"))
+    last = F.least(F.col("first_place") + F.col("need") - 1, F.col("stocked"))
+    places = served.select(*line, "partno", F.explode(F.sequence("first_place", last)).alias("place"))
+    picks = places.join(supply, ["partno", "place"]).select(
+        *line, "partno", "place", "runningno", "lotno", "fifo_month", "shelve")
+    return demand.drop("first_place"), picks
+
+
+def reservation_report(demand: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per open order line: cartons needed, reserved and short, and the oldest lot month among them."""
+    key = ["biac", "bishpc", "shiptype", "etdtap", "pono", "partno"]
+    got = picks.groupBy(*key).agg(F.count("*").alias("reserved"), F.min("fifo_month").alias("oldest_month"))
+    reserved = F.coalesce("reserved", F.lit(0)).cast("bigint")
+    return demand.join(got, key, "left").select(
+        *key, "need", reserved.alias("reserved"), (F.col("need") - reserved).alias("short"), "oldest_month")
+
+
 def shelf_contents(cartons: DataFrame, shelf: str) -> DataFrame:
     """Everything on one shelf by part, lot (NULL last) and serial."""
     rows = cartons.filter(F.col("shelve") == shelf).select(

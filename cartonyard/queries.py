@@ -13,14 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartonyard.operators import invoices as inv
-from cartonyard.operators import notices
+from cartonyard.operators import loading, notices
 from cartonyard.operators import orders
 from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
-from cartonyard.plans import jobs
-from cartonyard.sources import edi
+from cartonyard.plans import jobs, outbound
+from cartonyard.plans.storage import RunFolder, VersionedTable
+from cartonyard.sources import edi, mailbox
 from cartonyard.sources.tables import Warehouse, table_path
 from cartonyard.streaming import edi_files as stream_edi
 from cartonyard.streaming import scans as stream_scans
@@ -428,7 +429,7 @@ def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, see
     specs = inv.pallet_specs(pallet_lines, iplans, inv.packing_sizes(w.packing_rows))
     return {"tables": w, "matched": matched, "iplans": iplans, **built, "pallets": pallets,
             "pallet_lines": pallet_lines, "tickets": tickets, "specs": specs,
-            "pack_details": inv.issue_pack_details(tickets, iplans)}
+            "pack_details": inv.issue_pack_details(tickets, iplans, w.grouping_rules)}
 
 
 def orders_from_packing_list(spark: SparkSession, root: str) -> DataFrame:
@@ -474,3 +475,116 @@ def link_addresses(spark: SparkSession, root: str) -> DataFrame:
     sheet = w.consignee_book.select(F.monotonically_increasing_id().alias("row_no"), "cust_code", "cust_name",
                                     "address")
     return inv.link_addresses(sheet, orders.derive_consignees(w.plan_lines))
+
+
+# --- loading and notices ---------------------------------------------------------------
+
+NOTICE_AS_OF = "2022-12-31 18:00:00"
+
+
+def lot_recall_trace(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return loading.lot_recall_trace(w.cartons, w.scan_outs, ship.clean_packing_list(w.packing_rows))
+
+
+def _loading(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame, DataFrame, DataFrame]:
+    """The tables, the tickets, the scans with their tickets, and what each ticket holds."""
+    w = _wh(spark, root)
+    tickets = ship.issue_tickets(_matched(spark, root), TICKET_AS_OF, SEED)
+    scans = loading.ticket_scans(tickets, w.scan_outs, w.cartons)
+    return w, tickets, scans, loading.loaded_tickets(scans)
+
+
+def order_fulfilment_report(spark: SparkSession, root: str) -> DataFrame:
+    w, tickets, _, loaded = _loading(spark, root)
+    return loading.order_fulfilment(orders.order_lines(w.plan_lines), w.plan_lines, tickets, loaded)
+
+
+def _shipping_run(spark: SparkSession, root: str, run_id: str | None, sent: str | None) -> tuple[RunFolder, DataFrame]:
+    run = RunFolder(spark, _state(spark, "outbound_shipping", root, run_id=run_id))
+    built = invoice_state(spark, root, keep=lambda name, df: run.step(name, lambda: df))
+    w = built["tables"]
+    return run, outbound.outbound_shipping_run(run, built, w.scan_outs, w.cartons, w.territories, NOTICE_AS_OF,
+                                               VersionedTable(spark, sent or run.path("sent")))
+
+
+def outbound_shipping_run(spark: SparkSession, root: str, run_id: str | None = None, sent: str | None = None) -> DataFrame:
+    """``sent`` names the table of sent invoices that all runs share; by default it sits in the run's folder."""
+    return _shipping_run(spark, root, run_id, sent)[1]
+
+
+def shipping_notice_export(spark: SparkSession, root: str, run_id: str | None = None, sent: str | None = None) -> DataFrame:
+    run, _ = _shipping_run(spark, root, run_id, sent)
+    return spark.read.parquet(run.path("notices"))
+
+
+def write_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the notices under the session's checkpoint folder and reads them back."""
+    from pyspark.sql import functions as F
+    run, _ = _shipping_run(spark, root, None, None)
+    notices.write_documents(notices.documents(spark.read.parquet(run.path("notices"))), run.path("documents"))
+    return (spark.read.text(run.path("documents")).withColumn("file", F.input_file_name())
+            .groupBy("invoice").agg(F.count("*").alias("lines"), F.count_distinct("file").alias("files")))
+
+
+def _picks(scans: DataFrame) -> DataFrame:
+    return scans.filter("reason IS NULL").withColumn("pick_order", scans["scan_order"])
+
+
+def bind_tickets(spark: SparkSession, root: str) -> DataFrame:
+    w, _, scans, _ = _loading(spark, root)
+    return inv.bind_tickets(_picks(scans), w.cartons, issue_pack_details(spark, root))[0]
+
+
+def resolve_scan_outs(spark: SparkSession, root: str) -> DataFrame:
+    w, _, scans, _ = _loading(spark, root)
+    return inv.resolve_scan_outs(_picks(scans), issue_pack_details(spark, root), w.cartons)
+
+
+def invoice_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return inv.invoice_readiness(orders_from_packing_list(spark, root), bind_tickets(spark, root))
+
+
+def _notice_section(spark: SparkSession, root: str, section: int) -> DataFrame:
+    return shipping_notice_export(spark, root).filter(f"section = {section}")
+
+
+def notice_headers(spark: SparkSession, root: str) -> DataFrame:
+    return _notice_section(spark, root, 1)
+
+
+def notice_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return _notice_section(spark, root, 2)
+
+
+def notice_pallet_lines(spark: SparkSession, root: str) -> DataFrame:
+    return _notice_section(spark, root, 3)
+
+
+def notice_cartons(spark: SparkSession, root: str) -> DataFrame:
+    return _notice_section(spark, root, 4)
+
+
+def mailbox_listing(spark: SparkSession, root: str, as_of: str | None = None, look_back_days: int = 1) -> DataFrame:
+    """Files on the stored mailbox pages; with ``as_of`` only those of the days before it."""
+    return mailbox.mailbox_listing(_wh(spark, root).mailbox_pages.withColumnRenamed("page", "page_id"), as_of, look_back_days)
+
+
+# --- planning over both factories, reservation, republishing -------------------------------
+
+def stock_reservation_run(spark: SparkSession, root: str, as_of: str | None = None, run_id: str | None = None) -> DataFrame:
+    w = _wh(spark, root)
+    run = RunFolder(spark, _state(spark, "stock_reservation", root, as_of, run_id=run_id))
+    return outbound.stock_reservation_run(run, w.plan_lines, w.cartons, as_of)
+
+
+def commodity_order_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    w = _wh(spark, root)
+    run = RunFolder(spark, _state(spark, "commodity_orders", root, run_id=run_id))
+    return outbound.commodity_order_run(run, w.plan_lines, w.grouping_rules)
+
+
+def republish_receipts(spark: SparkSession, root: str, as_of: str | None = None, run_id: str | None = None) -> DataFrame:
+    w = _wh(spark, root)
+    run = RunFolder(spark, _state(spark, "republish_receipts", root, as_of, run_id=run_id))
+    return outbound.republish_receipts_run(run, w.receipt_rows, w.floor_lines, as_of)

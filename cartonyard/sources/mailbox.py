@@ -16,7 +16,7 @@ ROW = r"(?is)<tr[^>]*>(.*?)</tr>"
 CELL = r"(?is)<td[^>]*>(.*?)</td>"
 TAG = r"(?s)<[^>]*>"
 LINK = r"(?is)<a[^>]*href=\"([^\"]*)\""
-STAMP_FORMAT = "MMM d, yyyy h:mm a"
+STAMP_FORMAT = "yyyy/MM/dd HH:mm:ss"
 
 
 def mailbox_listing(pages: DataFrame, as_of=None, look_back_days: int | None = 1) -> DataFrame:

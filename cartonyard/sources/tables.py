@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "landed_files", "receipt_rows", "cartons", "stocktake_counts", "partner_serials",
     "partner_book", "plan_lines", "packing_rows", "scan_events", "consignee_book",
-    "grouping_rules",
+    "grouping_rules", "territories", "floor_lines", "scan_outs", "mailbox_pages",
 )
 
 

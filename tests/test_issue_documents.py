@@ -107,16 +107,18 @@ def test_issue_pallets_against_python(spark):
 def test_issue_pack_details_against_python(spark):
     tickets = [("V1", "I1", "f1", 1, "P001", 1), ("V2", "I1", "f1", 2, "C001", 1),
                ("V3", "I2", "f1", 1, "P001", 1), ("V4", "I2", "f7", 7, "P002", 2)]  # V4's plan is unknown
-    iplans = [("I1", "f1", 1, "PO1", "P1", D(10)), ("I1", "f1", 1, "PO1", "P1", D(10)),  # repeated record
-              ("I1", "f1", 2, "PO2", "P2", D(6)), ("I2", "f1", 1, "PO1", "P1", D(10))]
+    iplans = [("I1", "f1", 1, "PO1", "P1", D(10), "C1"), ("I1", "f1", 1, "PO1", "P1", D(10), "C1"),  # repeated record
+              ("I1", "f1", 2, "@PO2", "P2", D(6), "C2"), ("I2", "f1", 1, "PO1", "P1", D(10), "C1")]
     got = inv.issue_pack_details(
         spark.createDataFrame(tickets, "ticket_no string, invoice string, plan_file string, plan_line bigint, "
                                        "label string, seq bigint"),
         spark.createDataFrame(iplans, "invoice string, plan_file string, plan_line bigint, pono string, "
-                                      "partno string, bistdp decimal(18,3)"))
-    plan = {(i, f, n): (po, part, pack) for i, f, n, po, part, pack in iplans}
-    expected = [(t, i, *plan.get((i, f, n), (None, None, None)), label, seq, i)
-                for t, i, f, n, label, seq in tickets]
+                                      "partno string, bistdp decimal(18,3), bishpc string"),
+        spark.createDataFrame([("C1", "each", [])], "customer string, mode string, tokens array<string>"))
+    plan = {(i, f, n): (po, part, pack) for i, f, n, po, part, pack, _ in iplans}
+    groups = {"PO1": "PO1", "@PO2": "@ALL", None: None}  # C1 ships each PO alone, C2 has no rule
+    planned = {t: plan.get((i, f, n), (None, None, None)) for t, i, f, n, _, _ in tickets}
+    expected = [(t, i, *planned[t], label, seq, groups[planned[t][0]]) for t, i, _, _, label, seq in tickets]
     assert rows_of(got.collect()) == rows_of(expected)
 
 
