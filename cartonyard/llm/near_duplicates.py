@@ -160,7 +160,8 @@ def joining_pairs(parted: DataFrame, sets: DataFrame, least: float) -> DataFrame
 
     The pivot of a value is the first node of its largest component.  Two sets
     share no more of the pivot's than what neither lacks, and beyond it no more
-    than either has in common with any other node.
+    than either has in common with any other node.  The pivot has nothing beyond
+    its own set.
     """
     alone = holders_of_shingles(sets).where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
     pivots = sets.select(F.col("node").alias("largest"), F.col("found").alias("pivot"))
@@ -169,7 +170,8 @@ def joining_pairs(parted: DataFrame, sets: DataFrame, least: float) -> DataFrame
                      against_pivot()("found", "pivot").alias("p"))
              .join(alone, "node", "left")
              .select("node", "largest", "n", "n_pivot", "p.lacks",
-                     (F.col("n") - F.coalesce("alone", F.lit(0)) - F.col("p.shared")).alias("beyond")))
+                     F.when(F.col("node") == F.col("largest"), 0)
+                     .otherwise(F.col("n") - F.coalesce("alone", F.lit(0)) - F.col("p.shared")).alias("beyond")))
     placed = stored(parted.join(known, ["node", "largest"]), "placed_nodes")
     outside = placed.where("component <> largest").select(
         "value", *[F.col(name).alias(f"{name}_x") for name in ("node", "component", "n", "lacks", "beyond")])
