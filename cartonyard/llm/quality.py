@@ -4,7 +4,9 @@ Two histograms describe how a language is written: the kinds of its characters
 and its common words.  Both are summed over the whole corpus per language.  A
 text is compared with each language by the Jensen-Shannon distance (0 alike, 1
 nothing in common) and judged by the nearest one.  Short texts vary by chance,
-so each comparison has a least length below which it says nothing.
+so each comparison has a least length below which it says nothing.  Nor is
+anything said of a text whose own language is known and has too few words in
+the corpus for histograms: another language can't judge it.
 
 Words are runs of characters other than ASCII white space.  Null texts have
 none and fail the base rules, which ask for 50 words.
@@ -142,34 +144,32 @@ STATISTICS = ("struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_
               "nearest: string, kind_distance: double, word_distance: double>")
 
 
-def text_quality(df: DataFrame, references: list[Reference], text: str | Column, least_chars: int = 200,
-                 least_words: int = 50) -> Column:
-    """The base statistics of a text, and its distances from the nearest language, null below the least lengths."""
+def text_quality(df: DataFrame, references: list[Reference], text: str | Column, lang: str | Column | None = None,
+                 least_chars: int = 200, least_words: int = 50) -> Column:
+    """The base statistics of a text, and its distances from the nearest language.
+
+    The distances are null below the least lengths, and where ``lang`` names a language without a reference.
+    """
     shared = broadcast(df.sparkSession, references)
 
-    def judged(text: str) -> tuple:
+    def judged(text: str, own: str | None) -> tuple:
         base = base_statistics(text)
-        if not shared.value or len(text) < least_chars and base[0] < least_words:
+        by_kinds, by_words = len(text) >= least_chars, base[0] >= least_words
+        if not (by_kinds or by_words) or not any(own in (None, r.lang) for r in shared.value):
             return *base, None, None, None
         kinds, forms = kind_counts(text).astype(float), common_forms(text.lower().encode().split())
-        by_kind, by_word, lang = min((*r.distances(kinds, forms), r.lang) if base[0] else (1.0, 1.0, r.lang)
-                                     for r in likely(forms, shared.value))
-        return (*base, lang, by_kind if len(text) >= least_chars else None, by_word if base[0] >= least_words else None)
+        found = [(*(r.distances(kinds, forms) if base[0] else (1.0, 1.0)), r.lang) for r in shared.value]
+        kind, word, nearest = min(found, key=lambda x: by_kinds * x[0] + by_words * x[1])
+        return *base, nearest, kind if by_kinds else None, word if by_words else None
 
     @F.arrow_udf(STATISTICS)
-    def statistics(texts: pa.Array) -> pa.Array:
+    def statistics(texts: pa.Array, langs: pa.Array) -> pa.Array:
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "nearest", "kind_distance", "word_distance")
         types = [pa.int64()] * 5 + [pa.string(), pa.float64(), pa.float64()]
-        columns = list(zip(*(judged(t.as_py() or "") for t in texts))) or [[]] * len(names)
+        columns = list(zip(*(judged(t.as_py() or "", own.as_py()) for t, own in zip(texts, langs)))) or [[]] * len(names)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return statistics(text)
-
-
-def likely(forms: Counter, references: list[Reference]) -> list[Reference]:
-    """The language whose common words cover the most of the text; all of them if none covers any."""
-    covered = [sum(forms[w] for w in forms.keys() & r.words.keys()) for r in references]
-    return [references[covered.index(max(covered))]] if max(covered) else references
+    return statistics(text, F.lit(None).cast("string") if lang is None else lang)
 
 
 def diverges(statistics: Column, most_kind: float = 0.25, most_word: float = 0.42) -> Column:

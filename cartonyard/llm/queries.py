@@ -48,7 +48,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Base statistics of every document, and whether it is long and varied enough and near to how its language is written."""
     docs = table(spark, root, "documents")
     references = quality.language_references(docs, "text", "lang")
-    found = docs.select("doc_id", quality.text_quality(docs, references, "text").alias("q"))
+    found = docs.select("doc_id", quality.text_quality(docs, references, "text", "lang").alias("q"))
     failed = (F.col("q.n_words") < 50) | (100 * F.col("q.n_repeat_words") > 50 * F.col("q.n_words"))
     return found.select("doc_id", "q.n_words", "q.word_chars", "q.n_symbols", "q.n_dup_lines", "q.n_repeat_words",
                         failed.alias("base_failed"), (~failed & ~quality.diverges(F.col("q"))).alias("kept"),
