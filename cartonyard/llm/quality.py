@@ -32,7 +32,6 @@ KINDS = ("lower", "upper", "digit", "space", "stop", "symbol", "other")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 KIND_CODES = 1 << 16  # characters beyond these are "other"
 COMMON_SHARE = 0.002  # of a language's words that a common word has at least
-PASSED_SHARE = COMMON_SHARE / 50  # of the words of a batch; rarer ones aren't passed on, so shares err by less
 
 
 def kind_of(char: str) -> str:
@@ -109,9 +108,8 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.setdefault(lang, Counter()).update(common_forms(text.lower().encode().split()))
         rows = [(lang, "kind", kind.encode(), int(n)) for lang, found in kinds.items() for kind, n in zip(KINDS, found)]
         for lang, found in words.items():
-            total = found.total()
-            rows.append((lang, "words", b"", total))
-            rows += [(lang, "word", w, n) for w, n in found.items() if n >= total * PASSED_SHARE]
+            rows.append((lang, "words", b"", found.total()))
+            rows += [(lang, "word", word, n) for word, n in found.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.string(), pa.binary(), pa.int64()))]
             if rows else [pa.array([], t) for t in (pa.string(), pa.string(), pa.binary(), pa.int64())],
