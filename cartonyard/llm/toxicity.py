@@ -25,14 +25,25 @@ from pyspark.sql import types as T
 from cartonyard.llm.shared import broadcast
 
 BUCKETS = 1 << 16  # n-grams are numbered by hash
+PIECE = 1000  # characters of a run that are hashed at once
 WORDS = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
-def subwords(word: str) -> list[int]:
-    """The buckets of a word's n-grams of three to five characters, word ends included, and of the word itself."""
-    marked = f"<{word[:100]}>"
-    grams = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
-    return [crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in (*grams, marked)]
+def subwords(word: str) -> list[int] | np.ndarray:
+    """The buckets of a word's n-grams of three to five characters, word ends included, and of the word itself.
+
+    Long runs, as in texts without spaces, are hashed piece by piece into an array, which takes less memory.
+    """
+    marked = f"<{word}>"
+    if len(marked) <= PIECE:
+        grams = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
+        return [crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in (*grams, marked)]
+    found = [np.array([crc32(marked.encode("utf-8", "replace")) % BUCKETS], np.int32)]
+    for start in range(0, len(marked), PIECE):
+        piece = marked[start : start + PIECE + 4]  # n-grams that start in a piece end within four characters of it
+        grams = [piece[at : at + n] for n in (3, 4, 5) for at in range(min(PIECE, len(piece) - n + 1))]
+        found.append(np.array([crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in grams], np.int32))
+    return np.concatenate(found)
 
 
 def subword_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +53,7 @@ def subword_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.float32)
     lists = [subwords(word) for word in words]
     shares = np.repeat([n / len(x) for n, x in zip(words.values(), lists)], [len(x) for x in lists])
-    weights = np.bincount([i for x in lists for i in x], shares / words.total(), BUCKETS)
+    weights = np.bincount(np.concatenate(lists), shares / words.total(), BUCKETS)
     found = np.flatnonzero(weights)
     return found, weights[found].astype(np.float32)
 
@@ -60,7 +71,7 @@ class ToxicityModel:
     bias: float
     known: dict[str, float] = field(default_factory=dict)
 
-    MOST_WORDS = 100_000  # kept for reuse; beyond it the memory starts anew
+    MOST_WORDS = 100_000  # kept for reuse, if of up to 100 characters; beyond it the memory starts anew
 
     def word(self, word: str) -> float:
         value = self.known.get(word)
@@ -69,7 +80,8 @@ class ToxicityModel:
             value = float(self.logits[found].sum()) / len(found)
             if len(self.known) >= self.MOST_WORDS:
                 self.known.clear()
-            self.known[word] = value
+            if len(word) <= 100:
+                self.known[word] = value
         return value
 
     def score(self, text: str | None) -> float:
