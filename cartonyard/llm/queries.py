@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartonyard.llm import decontaminate, language_id, near_duplicates, quality, repeats, toxicity
+from cartonyard.llm import centroids, class_model, decontaminate, language_id, near_duplicates, quality, repeats, toxicity
 from cartonyard.llm import main_text as pages_text
+from cartonyard.llm.alignment import Alignment
 from cartonyard.llm.byte_bpe import ByteBpe
 from cartonyard.llm.shared import stored
 from cartonyard.llm.token_counts import token_count
@@ -108,3 +109,40 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = table(spark, root, "pages").select("page_id", "url", "html")
     return pages_text.main_text(pages).select("page_id", "url", F.col("main_text").alias("text"),
                                               F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document, by single words and by word classes, learnt without a tenth of the documents."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (hash_share("doc_id", 10) == 0).alias("held_out"))
+    model, words = class_model.fit_class_model(docs.where("NOT held_out"), "text")
+    return class_model.text_scores(docs, "text", model, words).select(
+        "row.doc_id", "row.held_out", "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every whole embedding's cluster around one of 40 centroids, which move five times from where they start."""
+    vectors = table(spark, root, "embeddings").where(F.size("embedding") == 64).where(F.forall(
+        "embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))).select("vec_id", F.transform(
+            "embedding", lambda x: F.floor(F.greatest(F.lit(-1e9), F.least(F.lit(1e9), 256 * x.cast("double"))))).alias("vector"))
+    first = vectors.orderBy(F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)).limit(40)
+    found, middles = centroids.cluster_vectors(vectors, "vec_id", "vector", [row.vector for row in first.collect()], 5)
+    found = stored(found, "embedding_clusters")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))  # over one row for each centroid
+    digests = spark.createDataFrame([(i, ",".join(map(str, middle))) for i, middle in enumerate(middles)], "cluster int, middle string")
+    sums = sums.withColumn("inertia", total).join(digests, "cluster").withColumn("centroid_sha256", F.sha2("middle", 256)).drop("middle")
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def tokenizer_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual its links are in all documents."""
+    pair = Alignment(spark, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    docs = table(spark, root, "documents").select("doc_id", pair.align("text").alias("t")).select(
+        "doc_id", "t.n_a", "t.n_b", F.when(F.col("t.n_a") == 0, "").otherwise(F.sha2("t.groups", 256)).alias("groups_sha256"),
+        "t.exact", "t.irregular")
+    docs = stored(docs, "aligned_documents")
+    n_links = (F.size("exact") + F.size("irregular")).cast("long")
+    return docs.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+                       pair.support(pair.links(docs), "exact", "irregular").alias("s"), "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "s.n_best", "s.count_sum", "groups_sha256")
