@@ -179,6 +179,7 @@ def test_classes_find_the_order_of_words(spark, monkeypatch):
     assert steps @ ((size + 0.1) / inside) == pytest.approx(np.ones(5))
 
     monkeypatch.setattr("cartonyard.llm.class_model.LEAST_SHARE", 0.005)  # now most words are rare
+    monkeypatch.setattr("cartonyard.llm.class_model.ITEM_SHARE", 0.01)
     model, words = fit_class_model(learnt, "text", classes=5, turns=20)
     assert len(model.counts) < 150
     rare = text_scores(df.where("doc_id >= 300"), "text", model, words).agg(F.sum("lm.score"), F.sum("lm.base_score")).first()
