@@ -10,6 +10,7 @@ works on local disks and cluster storage.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +88,37 @@ class VersionedTable:
         path = f"{self.base}/v={nxt:06d}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+class RunSeries:
+    """The runs of one job that build on each other, each in a folder of its own.
+
+    A run counts from the moment it is closed; the steps of a run that
+    stopped before are taken up by the next one with the same parameters.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def closed(self) -> list[str]:
+        """The folders of the closed runs, oldest first."""
+        return [f"{self.base}/{name}" for name in list_names(self.spark, self.base)
+                if name.startswith("run=") and committed(self.spark, f"{self.base}/{name}/closed")]
+
+    def open(self, *params) -> RunFolder:
+        digest = hashlib.sha1(repr(params).encode()).hexdigest()[:12]
+        return RunFolder(self.spark, f"{self.base}/run={len(self.closed()) + 1:06d}-{digest}")
+
+    def close(self, run: RunFolder) -> None:
+        run.step("closed", lambda: self.spark.range(1))
+
+    def last(self, step: str) -> DataFrame | None:
+        """What the last closed run wrote in ``step``."""
+        closed = self.closed()
+        return self.spark.read.parquet(f"{closed[-1]}/{step}") if closed else None
+
+    def all(self, step: str) -> DataFrame | None:
+        """What all closed runs wrote in ``step``."""
+        closed = self.closed()
+        return self.spark.read.parquet(*[f"{folder}/{step}" for folder in closed]) if closed else None

@@ -19,8 +19,8 @@ from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
-from cartonyard.plans import jobs, outbound
-from cartonyard.plans.storage import RunFolder, VersionedTable
+from cartonyard.plans import catch_up, jobs, outbound
+from cartonyard.plans.storage import RunFolder, RunSeries, VersionedTable
 from cartonyard.sources import edi, mailbox
 from cartonyard.sources.tables import Warehouse, table_path
 from cartonyard.streaming import edi_files as stream_edi
@@ -332,6 +332,13 @@ def _state(spark: SparkSession, job: str, root: str, *params, run_id: str | None
     return state_folder(spark, job, f"{key}/{run_id or uuid.uuid4().hex}")
 
 
+def _lasting(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps what its next run over ``root`` needs."""
+    import hashlib
+    from cartonyard.session import state_folder
+    return state_folder(spark, job, "lasting-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16])
+
+
 def purge_scan_events(spark: SparkSession, root: str, as_of: str = PURGE_AS_OF) -> DataFrame:
     return scans.purge_scan_events(_wh(spark, root).scan_events, as_of)
 
@@ -588,3 +595,11 @@ def republish_receipts(spark: SparkSession, root: str, as_of: str | None = None,
     w = _wh(spark, root)
     run = RunFolder(spark, _state(spark, "republish_receipts", root, as_of, run_id=run_id))
     return outbound.republish_receipts_run(run, w.receipt_rows, w.floor_lines, as_of)
+
+
+def order_catch_up_run(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
+                       state: str | None = None) -> DataFrame:
+    """``state`` names the folder that all runs share; by default there is one for each ``root``."""
+    w = _wh(spark, root)
+    series = RunSeries(spark, state or _lasting(spark, "order_catch_up", root))
+    return catch_up.order_catch_up_run(series, w.plan_lines, w.grouping_rules, start, end)
