@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def file_in_folder(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """The folder and name of ``path`` if it is a single file, on any storage."""
+    fs, p = _fs_path(spark, path)
+    return (p.getParent().toString(), p.getName()) if fs.exists(p) and fs.getFileStatus(p).isFile() else None
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 
-from cartonyard.plans.storage import path_exists
-from pyspark.sql import Column, DataFrame, SparkSession
+from cartonyard.plans.storage import file_in_folder, path_exists
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,9 +23,10 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    single = file_in_folder(spark, path)
+    if single:
+        path, name = single
+        reader = reader.option("pathGlobFilter", name)
     return reader.parquet(path)
 
 
@@ -61,14 +62,3 @@ def run_to_end(query_builder, checkpoint: str):
     if q.exception() is not None:
         raise q.exception()
     return q
-
-
-def as_utc_instant(ntz: str | Column) -> Column:
-    """A wall-clock timestamp without zone as the UTC instant, for watermarks."""
-    c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.from_utc_timestamp(c.cast("timestamp"), F.current_timezone())
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """Inverse of :func:`as_utc_instant`."""
-    return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from cartonyard.functions import rules as R
 from cartonyard.operators import scans as S
 from cartonyard.plans.storage import committed
-from cartonyard.streaming.common import (as_utc_instant, as_wall_clock, batch_folders, read_batches, read_stream,
-                                         run_to_end, write_batch)
+from cartonyard.streaming.common import batch_folders, read_batches, read_stream, run_to_end, write_batch
 
 STOCK_SCHEMA = "partno string, ctn bigint"
 COUNT_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, emp_id string, scans bigint"
+EVENT_SCHEMA = "event_id bigint, event_ts timestamp_ntz"
+NEW_SCHEMA = EVENT_SCHEMA + ", emp_id string"
+ARCHIVE_SCHEMA = "event_id bigint, day date"
 TRACKING_SCHEMA = ("event_id bigint, whs string, factory string, rec_date date, invoice_no string, part_no string, "
                    "serial_no string, lot_no string, case_no bigint, shelve string, pallet_no string, "
                    "on_stock boolean, event_trigger string, emp_id string, message string")
@@ -136,30 +138,44 @@ def mirrored_cartons(cartons: DataFrame, placements: DataFrame) -> DataFrame:
 
 def scan_counts_stream(spark: SparkSession, events_path: str, state: str, width: str = "1 hour",
                        lateness: str = "4 days", files_per_batch: int | None = None) -> DataFrame:
-    """Scans per employee in tumbling windows, with state bounded by a watermark.
+    """Scans per employee in tumbling windows, whatever the order in which events arrive.
 
-    Event time is read as UTC for the watermark; repeated event ids count
-    once within the watermark.  Each micro-batch writes the windows it
-    updated; the latest write per window and employee is the result.
+    The events of the last ``lateness`` before the latest one are the state of
+    the stream: new events are compared with them, so repeats count once.
+    Older ones leave it for an archive sorted by day.  An event that arrives
+    later than that is compared with the archive of its day only, as the files
+    of other days are skipped, and adds to the count already stored.
     """
     schema = spark.read.parquet(events_path).schema
-    out_dir = os.path.join(state, "counts")
-    events = (read_stream(spark, events_path, schema, files_per_batch)
-              .withColumn("_t", as_utc_instant("event_ts"))
-              .withWatermark("_t", lateness)
-              .dropDuplicatesWithinWatermark(["event_id"]))
-    counts = events.groupBy(F.window("_t", width).alias("w"), "emp_id").agg(F.count("emp_id").alias("scans"))
+    new_dir, recent_dir, archive_dir, out_dir = (os.path.join(state, name) for name in ("new", "recent", "archive", "counts"))
+    late = F.expr(f"event_ts < _latest - INTERVAL {lateness}")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(as_wall_clock(F.col("w.start")).alias("window_start"),
-                                 as_wall_clock(F.col("w.end")).alias("window_end"), "emp_id", "scans"),
+        earlier = [b for b in batch_folders(spark, recent_dir) if b < batch_id]
+        recent = read_batches(spark, recent_dir, EVENT_SCHEMA).where(F.col("micro_batch") == (earlier[-1] if earlier else -1))
+        latest = recent.agg(F.max("event_ts")).first()[0]
+        found = batch.select("event_id", "event_ts", "emp_id").dropDuplicates(["event_id"]).withColumn(
+            "_latest", F.lit(latest).cast("timestamp_ntz"))
+        new = found.where(~F.coalesce(late, F.lit(False))).join(recent, "event_id", "left_anti")
+        days = latest and [row.day for row in found.where(late).select(F.to_date("event_ts").alias("day")).distinct().collect()]
+        if days:
+            stored = read_batches(spark, archive_dir, ARCHIVE_SCHEMA, before=batch_id).where(F.col("day").isin(days))
+            new = new.unionByName(found.where(late).join(stored, "event_id", "left_anti"))
+        write_batch(new.drop("_latest"), new_dir, batch_id)
+        new = read_batches(spark, new_dir, NEW_SCHEMA).where(F.col("micro_batch") == batch_id)
+        counts = new.groupBy(F.window("event_ts", width).alias("w"), "emp_id").agg(F.count("emp_id").alias("scans"))
+        write_batch(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "emp_id", "scans"),
                     out_dir, batch_id)
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(save), os.path.join(state, "checkpoint"))
-    rows = read_batches(spark, out_dir, COUNT_SCHEMA)
-    return (rows.groupBy("window_start", "emp_id")
-            .agg(F.max_by(F.struct("window_end", "scans"), "micro_batch").alias("_v"))
-            .select("window_start", "_v.window_end", "emp_id", F.col("_v.scans").alias("scans")))
+        newest = max(filter(None, (latest, new.agg(F.max("event_ts")).first()[0])), default=None)
+        kept = recent.unionByName(new.drop("emp_id")).drop("micro_batch").withColumn("_latest", F.lit(newest).cast("timestamp_ntz"))
+        gone = kept.where(late).select("event_id", F.to_date("event_ts").alias("day"))
+        write_batch(gone.repartitionByRange("day").sortWithinPartitions("day"), archive_dir, batch_id)
+        write_batch(kept.where(~late).drop("_latest"), recent_dir, batch_id)
+
+    run_to_end(read_stream(spark, events_path, schema, files_per_batch).writeStream.foreachBatch(save),
+               os.path.join(state, "checkpoint"))
+    return read_batches(spark, out_dir, COUNT_SCHEMA).groupBy("window_start", "window_end", "emp_id").agg(
+        F.sum("scans").alias("scans")).select("window_start", "window_end", "emp_id", "scans")
 
 
 def stream_carton_tracking(spark: SparkSession, events_path: str, cartons: DataFrame, state: str,

@@ -1,16 +1,19 @@
 """Streams over several micro-batches, stopped and restarted, end equal to
 the batch computation over the whole table."""
 
+import datetime as dt
 import os
 import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans as S
 from cartonyard.sources import edi
 from cartonyard.streaming import edi_files, scans as stream_scans
+from cartonyard.streaming.common import read_batches
 
 from .conftest import data_dir
 from .helpers import rows_of
@@ -86,19 +89,30 @@ def test_carton_mirror_stock_and_history(spark, scratch):
     assert placements.count() >= got.filter("events > 0").count()
 
 
-@pytest.mark.parametrize("tables, parts", [("sf0.01", 3), ("odd", 1)])
-def test_scan_counts_stream_equals_batch(spark, scratch, tables, parts):
-    """In table order no event is later than the watermark allows; the odd
-    table is shuffled, so it arrives as one batch."""
+@pytest.mark.parametrize("tables, lateness", [("sf0.01", "4 days"), ("odd", "4 days"), ("odd", "1 hour")])
+def test_scan_counts_of_shuffled_events_equal_the_batch_count(spark, scratch, tables, lateness):
+    """Most events come later than the stream waits for, and repeats of an event lie in different batches."""
     root = data_dir(tables)
     events = spark.read.parquet(os.path.join(root, "scan_events.parquet"))
-    live, arrive = staged(scratch, os.path.join(root, "scan_events.parquet"), parts)
+    shuffled = events.unionByName(events.where("event_id % 5 = 0")).orderBy(F.xxhash64("event_id", F.rand(3))).toArrow()
+    pq.write_table(shuffled, os.path.join(scratch, "events.parquet"))
+    live, arrive = staged(scratch, os.path.join(scratch, "events.parquet"), 5)
     state = os.path.join(scratch, "state")
-    arrive(1)
-    stream_scans.scan_counts_stream(spark, live, state, files_per_batch=1)
-    arrive(3)
-    got = stream_scans.scan_counts_stream(spark, live, state, files_per_batch=1)
+    arrive(2)
+    stream_scans.scan_counts_stream(spark, live, state, lateness=lateness, files_per_batch=1)
+    arrive(5)
+    got = stream_scans.scan_counts_stream(spark, live, state, lateness=lateness, files_per_batch=1)
     assert rows_of(got.collect()) == rows_of(S.scan_counts(events).collect())
+    recent = read_batches(spark, os.path.join(state, "recent"), stream_scans.EVENT_SCHEMA).where("micro_batch = 4")
+    oldest, latest = recent.agg(F.min("event_ts"), F.max("event_ts")).first()
+    assert latest - oldest <= (dt.timedelta(4) if lateness == "4 days" else dt.timedelta(hours=1))
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_streams_read_single_files_by_any_form_of_path(spark, scratch, scheme):
+    path = os.path.join(data_dir("odd"), "scan_events.parquet")
+    got = stream_scans.scan_counts_stream(spark, scheme + path, os.path.join(scratch, "state"))
+    assert rows_of(got.collect()) == rows_of(S.scan_counts(spark.read.parquet(path)).collect())
 
 
 def test_tracking_and_receipt_progress_streams(spark, scratch):
