@@ -32,48 +32,7 @@ SCANNED_SCHEMA = "receivingkey string, n bigint"
 MESSAGE_SCHEMA = "receive_no string, message string"
 
 
-PLACEMENT_SCHEMA = ("serial_no string, partno string, shelve_before string, shelve string, is_check boolean, "
-                    "events bigint, last_event string")
-_PLACEMENT_STATE = "ids array<bigint>, events bigint, last_key string, last_shelve string"
-_STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-
-def _place(key, batches, state):
-    """One carton's scans of a micro-batch folded into its stored state.
-
-    The state keeps the carton's event ids (a handful per carton), so a
-    copy of an event counts once whenever it arrives, and its latest
-    placement by (event time, event id).  A row is emitted only when the
-    batch brings a new event.  A carton has few rows, so plain lists beat
-    DataFrame operations here.
-    """
-    import pandas as pd
-
-    ids, events, last_key, last_shelve = state.get if state.exists else ([], 0, None, None)
-    seen, earlier = set(ids), last_shelve
-    new_ids, part, home = [], None, None
-    for b in batches:
-        if not len(b):
-            continue
-        if part is None:
-            part, home = b["carton_part"].iat[0], b["carton_shelve"].iat[0]
-        for e, stamp, shelf in zip(b["event_id"].tolist(), b["stamp"].tolist(), b["shelve"].tolist()):
-            if e in seen:
-                continue
-            seen.add(e)
-            new_ids.append(e)
-            if shelf is not None:
-                k = f"{stamp}|{e:020d}"
-                if last_key is None or k > last_key:
-                    last_key, last_shelve = k, shelf
-    if not new_ids:
-        return
-    before = earlier if earlier is not None else home
-    events = int(events) + len(new_ids)
-    state.update((list(ids) + new_ids, events, last_key, last_shelve))
-    after = last_shelve if last_shelve is not None else home
-    yield pd.DataFrame({"serial_no": [key[0]], "partno": [part], "shelve_before": [before], "shelve": [after],
-                        "is_check": [True], "events": [events], "last_event": [last_key]})
+PLACEMENT_SCHEMA = "serial_no string, partno string, home string, shelve string, events bigint"
 
 
 def _in_stock(shelf: str):
@@ -88,15 +47,13 @@ def carton_mirror_run(spark: SparkSession, events_path: str, cartons: DataFrame,
                       files_per_batch: int | None = None) -> DataFrame:
     """Apply the stream of carton scans to the carton table, across restarts.
 
-    Each carton's scans are folded into its entry in the stream's state
-    store, so a micro-batch touches only the cartons it scans.  Every batch
-    appends the new placements of those cartons (the placement history)
-    and writes the per-part stock: the previous stock plus the batch's
-    moves into and out of stock.  The result is the carton table with
-    every applied event: latest shelf, checked flag and event count.
+    Repeats of an event are dropped and each carton's scans are folded to the
+    latest shelf and a count, both in the stream's state store, so a
+    micro-batch touches only the cartons it scans.  Every batch appends the
+    new placements of those cartons (the placement history) and writes the
+    per-part stock: the previous stock plus the batch's moves into and out of
+    stock.  The result is the carton table with every applied event.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     schema = spark.read.parquet(events_path).schema
     placed_dir, stock_dir = os.path.join(state, "placements"), os.path.join(state, "stock")
     carton_keys = cartons.select("runningno", "partno", "shelve", "is_check")
@@ -105,8 +62,14 @@ def carton_mirror_run(spark: SparkSession, events_path: str, cartons: DataFrame,
         write_batch(base, stock_dir, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, placed_dir, batch_id)
+        write_batch(batch.select("serial_no", "partno", "home", F.coalesce("last.shelve", "home").alias("shelve"), "events"),
+                    placed_dir, batch_id)
         moved = read_batches(spark, placed_dir, PLACEMENT_SCHEMA).filter(F.col("micro_batch") == batch_id)
+        earlier = (read_batches(spark, placed_dir, PLACEMENT_SCHEMA, before=batch_id)
+                   .join(moved.select("serial_no"), "serial_no", "left_semi")
+                   .groupBy("serial_no").agg(F.max_by(F.struct("shelve"), "micro_batch").alias("before")))
+        before = F.when(F.col("before").isNull(), F.col("home")).otherwise(F.col("before.shelve"))
+        moved = moved.join(earlier, "serial_no", "left").withColumn("shelve_before", before)
         delta = moved.groupBy("partno").agg(F.sum(_stock_flag("shelve") - _stock_flag("shelve_before")).alias("_d"))
         last = max(b for b in batch_folders(spark, stock_dir) if b < batch_id)
         prev = read_batches(spark, stock_dir, STOCK_SCHEMA).filter(F.col("micro_batch") == last).drop("micro_batch")
@@ -114,14 +77,12 @@ def carton_mirror_run(spark: SparkSession, events_path: str, cartons: DataFrame,
             "partno", (F.coalesce("ctn", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("ctn"))
         write_batch(stock, stock_dir, batch_id)
 
-    serials = carton_keys.select(F.col("runningno").alias("serial_no"), F.col("partno").alias("carton_part"),
-                                 F.col("shelve").alias("carton_shelve"))
-    events = (read_stream(spark, events_path, schema, files_per_batch)
-              .join(serials, "serial_no")
-              .select("serial_no", "event_id", F.date_format("event_ts", _STAMP).alias("stamp"), "shelve",
-                      "carton_part", "carton_shelve"))
-    placements = events.groupBy("serial_no").applyInPandasWithState(
-        _place, PLACEMENT_SCHEMA, _PLACEMENT_STATE, "update", GroupStateTimeout.NoTimeout)
+    serials = carton_keys.select(F.col("runningno").alias("serial_no"), "partno", F.col("shelve").alias("home"))
+    events = (read_stream(spark, events_path, schema, files_per_batch).select("event_id", "serial_no", "event_ts", "shelve")
+              .join(serials, "serial_no").dropDuplicates(["event_id"]))
+    placements = events.groupBy("serial_no").agg(
+        F.first("partno").alias("partno"), F.first("home").alias("home"), F.count("*").alias("events"),
+        F.max(F.when(F.col("shelve").isNotNull(), F.struct("event_ts", "event_id", "shelve"))).alias("last"))
     run_to_end(placements.writeStream.outputMode("update").foreachBatch(apply), os.path.join(state, "checkpoint"))
     return mirrored_cartons(carton_keys, read_batches(spark, placed_dir, PLACEMENT_SCHEMA))
 
