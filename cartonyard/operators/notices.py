@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartonyard.functions import rules as R
+
 # Constant fields of the notice records.
 NOTICE_TITLE = "000"
 NOTICE_UNIT = "CM/P."
@@ -25,9 +27,10 @@ def txt(c: Column | str, width: int) -> Column:
 
 
 def num(c: Column | str, width: int) -> Column:
-    """A whole number zero-padded to ``width``."""
+    """A whole number zero-padded to ``width``; NULL, and so the whole record, if it is wider."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lpad(F.coalesce(c, F.lit(0)).cast("decimal(38,0)").cast("string"), width, "0")
+    text = F.coalesce(c, F.lit(0)).cast("decimal(38,0)").cast("string")
+    return F.when(F.length(text) <= width, F.lpad(text, width, "0"))
 
 
 def _stamp(as_of) -> tuple[Column, Column]:
@@ -45,7 +48,8 @@ def with_operator(invoices: DataFrame, territories: DataFrame) -> DataFrame:
 
 
 def pallet_field(pallet_type: Column, pallet_no: Column) -> Column:
-    return F.concat(F.lit("1"), pallet_type, F.lpad(pallet_no.cast("string"), 3, "0"))
+    """``1``, the pallet's type and its number, of three digits or more."""
+    return F.concat(F.lit("1"), pallet_type, R.numbered(pallet_no, 3))
 
 
 def dimension_runs(specs: DataFrame) -> DataFrame:
@@ -152,8 +156,9 @@ def notice_sizes(invoices: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     """``BR00``: one 120-character size record per run of equal pallets."""
     j = runs.join(invoices.select("invoice", "operator"), "invoice")
     day, time = _stamp(as_of)
+    numbers = F.concat("pallet_type", F.lit("/NO."), "range")
     line = F.concat(
-        F.lit("BR00"), txt("invoice", 10), num("line_no", 2), txt("range", 50), num("width", 4), num("length", 4),
+        F.lit("BR00"), txt("invoice", 10), num("line_no", 2), txt(numbers, 50), num("width", 4), num("length", 4),
         num("height", 4), num("pallets", 3), num(F.lit(0), 5), txt(F.lit(NOTICE_UNIT), 10),
         txt("operator", 10), day, time)
     return j.select("invoice", F.lit(5).alias("section"), F.col("line_no").alias("ordinal"), line.alias("line"))
@@ -175,6 +180,15 @@ def shipping_notices(invoices: DataFrame, lines: DataFrame, tickets: DataFrame,
     return stacked, sent
 
 
+def split_unsendable(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of invoices that can be sent, and the records that keep the others back.
+
+    A record without ``line`` holds a number that is too wide for its field.
+    """
+    rejects = lines.filter("line IS NULL").select("invoice", "section", "ordinal")
+    return lines.join(rejects, "invoice", "left_anti"), rejects
+
+
 def documents(notice_lines: DataFrame) -> DataFrame:
     """One text per invoice: its records in (section, ordinal) order, one per line."""
     g = notice_lines.groupBy("invoice").agg(

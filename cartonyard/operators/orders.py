@@ -182,21 +182,28 @@ def order_lines(plans: DataFrame, line_key: list[str] = LINE_KEY) -> DataFrame:
         R.cartons_of(F.col("_l.balqty"), F.col("_f.bistdp")).alias("ctn"))
 
 
-def number_invoices(orders: DataFrame, consignees: DataFrame, factory: str = "INJ") -> DataFrame:
+def number_invoices(orders: DataFrame, consignees: DataFrame, factory: str = "INJ", opened: DataFrame | None = None) -> DataFrame:
     """Open one invoice per new order with three counters.
 
     ``running_seq`` continues the consignee's stored counter (1 when the
     consignee is new) per (factory, prefix) in (departure, order) order;
     ``zone_code`` is year digit + ``MMdd`` + zone letter + a 3-digit count
     per (departure, letter); ``references_id`` is ``S{prefix}-{yyyyMMdd}-``
-    + a 4-digit count per (prefix, departure).
+    + a 4-digit count per (prefix, departure).  The last two go on from the
+    invoices ``opened`` before.
     """
     book = consignees.filter(F.col("factory") == factory).select(
         F.col("aff_code").alias("biac"), F.col("cust_code").alias("bishpc"), "prefix_code",
         F.col("last_running_no").alias("_seed"))
+    letter = R.shipping_terms(F.col("shiptype"), F.col("zone"))["zone_letter"]
     o = (orders.join(book, ["biac", "bishpc"], "left")
-         .withColumn("factory", F.lit(factory))
-         .withColumn("zone_letter", R.shipping_terms(F.col("shiptype"), F.col("zone"))["zone_letter"]))
+         .withColumn("factory", F.lit(factory)).withColumn("zone_letter", letter)
+         .withColumns({"_in_zone": F.lit(0), "_in_day": F.lit(0)}))
+    if opened is not None:
+        for keys, name in ((["etdtap", "zone_letter"], "_in_zone"), (["prefix_code", "etdtap"], "_in_day")):
+            known = opened.withColumn("zone_letter", letter).groupBy(*keys).agg(F.count("*").alias("_known"))
+            o = o.join(known, [o[key].eqNullSafe(known[key]) for key in keys], "left").select(
+                *[o[column] for column in o.columns if column != name], F.coalesce("_known", F.lit(0)).alias(name))
     key = [F.col(c).asc_nulls_last() for c in ORDER_KEY]
     by_prefix = Window.partitionBy("factory", "prefix_code").orderBy(F.col("etdtap").asc_nulls_last(), *key)
     by_letter = Window.partitionBy("etdtap", "zone_letter").orderBy(*key)
@@ -206,17 +213,25 @@ def number_invoices(orders: DataFrame, consignees: DataFrame, factory: str = "IN
         *ORDER_KEY, "prefix_code",
         (F.coalesce("_seed", F.lit(1)) + F.row_number().over(by_prefix)).cast("bigint").alias("running_seq"),
         F.concat((F.year(etd) % 10).cast("string"), F.date_format(etd, "MMdd"), F.col("zone_letter"),
-                 R.numbered(F.row_number().over(by_letter), 3)).alias("zone_code"),
+                 R.numbered(F.col("_in_zone") + F.row_number().over(by_letter), 3)).alias("zone_code"),
         F.concat(F.lit("S"), F.col("prefix_code"), F.lit("-"), F.date_format(etd, "yyyyMMdd"), F.lit("-"),
-                 R.numbered(F.row_number().over(by_day), 4)).alias("references_id"))
+                 R.numbered(F.col("_in_day") + F.row_number().over(by_day), 4)).alias("references_id"))
 
 
-def consignee_counters(invoices: DataFrame, consignees: DataFrame) -> DataFrame:
-    """Each consignee's stored counter moved to its last issued running number."""
-    last = invoices.groupBy("prefix_code").agg(F.max("running_seq").alias("_last"))
-    return (consignees.join(last, "prefix_code", "left")
-            .withColumn("last_running_no", F.greatest("last_running_no", F.coalesce("_last", "last_running_no")))
-            .drop("_last"))
+def consignee_counters(invoices: DataFrame, consignees: DataFrame, factory: str = "INJ") -> DataFrame:
+    """Each consignee's stored counter moved to the last running number issued for its factory and prefix."""
+    last = invoices.groupBy("prefix_code").agg(F.max("running_seq").alias("_last")).withColumn("factory", F.lit(factory))
+    return (consignees.join(last, ["factory", "prefix_code"], "left")
+            .withColumn("last_running_no", F.greatest("last_running_no", "_last"))
+            .select(*consignees.columns))
+
+
+def continued_counters(consignees: DataFrame, stored: DataFrame) -> DataFrame:
+    """The consignee book with the counters that the last run stored."""
+    key = ["factory", "aff_code", "cust_code"]
+    counters = stored.groupBy(*key).agg(F.max("last_running_no").alias("_stored"))
+    return consignees.join(counters, key, "left").withColumn(
+        "last_running_no", F.greatest("last_running_no", "_stored")).select(*consignees.columns)
 
 
 # --- masters -------------------------------------------------------------------

@@ -318,29 +318,20 @@ def reset_mirror_flags(cartons: DataFrame, start, end) -> DataFrame:
     return cartons.select("runningno", F.when(inside, F.lit(False)).otherwise(F.col("is_check")).alias("is_check"))
 
 
-def take_pending(cartons: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """A bounded batch of unmirrored cartons and the table with exactly those marked.
+def take_pending(cartons: DataFrame, n: int) -> DataFrame:
+    """A bounded batch of unmirrored cartons: the first ``n`` by (upddte, runningno).
 
-    The batch is the first ``n`` pending cartons by (upddte, runningno); the
-    top-n runs as a per-task bounded sort, so no task holds more than ``n``.
+    The top-n runs as a per-task bounded sort, so no task holds more than ``n``.
     """
+    order = [F.col("upddte").asc_nulls_last(), F.col("runningno").asc_nulls_last()]
+    top = cartons.filter(~F.coalesce(F.col("is_check"), F.lit(False))).select("runningno", "upddte").orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("pos"), "runningno", "upddte")
+
+
+def carton_events(cartons: DataFrame) -> DataFrame:
+    """Receive events of the cartons not yet mirrored."""
     pending = cartons.filter(~F.coalesce(F.col("is_check"), F.lit(False)))
-    top = pending.select("runningno", "upddte").orderBy(
-        F.col("upddte").asc_nulls_last(), F.col("runningno").asc_nulls_last()).limit(n)
-    batch = top.withColumn("pos", F.row_number().over(
-        Window.orderBy(F.col("upddte").asc_nulls_last(), F.col("runningno").asc_nulls_last())).cast("bigint"))
-    batch = batch.select("pos", "runningno", "upddte")
-    taken = batch.select("runningno", F.lit(True).alias("_taken"))
-    marked = (cartons.join(F.broadcast(taken), "runningno", "left")
-              .withColumn("is_check", F.when(F.col("_taken"), F.lit(True)).otherwise(F.col("is_check")))
-              .drop("_taken"))
-    return batch, marked
-
-
-def carton_events(cartons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Receive events of the cartons not yet mirrored, and the table with them marked checked."""
-    pending = cartons.filter(~F.coalesce(F.col("is_check"), F.lit(False)))
-    events = pending.select(
+    return pending.select(
         "runningno", R.factory_of_key("invoiceno").alias("factory"),
         F.col("invoiceno").alias("receive_no"), F.col("partno").alias("part_no"),
         F.col("lotno").alias("lot_no"), F.col("caseid").alias("case_id"),
@@ -348,5 +339,3 @@ def carton_events(cartons: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce("palletno", F.lit("-")).alias("pallet_no"),
         F.coalesce(F.col("shelve") == R.ISSUED_SHELF, F.lit(False)).alias("transfer_out"),
         F.lit("R").alias("event_trigger"))
-    marked = cartons.withColumn("is_check", F.lit(True))
-    return events, marked

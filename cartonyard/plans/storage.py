@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -33,6 +34,16 @@ def file_in_folder(spark: SparkSession, path: str) -> tuple[str, str] | None:
     return (p.getParent().toString(), p.getName()) if fs.exists(p) and fs.getFileStatus(p).isFile() else None
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at ``paths``."""
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        for status in fs.listStatus(p) if fs.exists(p) else []:
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -128,3 +139,46 @@ class RunSeries:
         """What all closed runs wrote in ``step``."""
         closed = self.closed()
         return self.spark.read.parquet(*[f"{folder}/{step}" for folder in closed]) if closed else None
+
+
+class HashedTable:
+    """A table in folders by a hash of its key; a change rewrites only the folders that it touches.
+
+    The new content of these folders is written beside the table first, so a
+    change that stops halfway is finished by whoever opens the table next.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str, folders: int = 64):
+        self.spark = spark
+        self.rows, self.changes = f"{base.rstrip('/')}/rows", f"{base.rstrip('/')}/changes"
+        self.key = key
+        self.folder = F.pmod(F.xxhash64(key), F.lit(folders)).cast("int")
+
+    def _replace(self, change: str) -> None:
+        (self.spark.read.parquet(f"{change}/rows").repartition("_folder").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_folder").parquet(self.rows))
+        self.spark.range(1).write.mode("overwrite").parquet(f"{change}/done")
+
+    def _stored(self) -> DataFrame | None:
+        names = list_names(self.spark, self.changes)
+        last = f"{self.changes}/{names[-1]}" if names else ""
+        if last and committed(self.spark, f"{last}/rows") and not committed(self.spark, f"{last}/done"):
+            self._replace(last)
+        return self.spark.read.parquet(self.rows) if path_exists(self.spark, self.rows) else None
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None if there never were any."""
+        rows = self._stored()
+        return rows.drop("_folder") if rows is not None else None
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Put whole rows, one for each key, in the place of those with the same key."""
+        new, old = changes.withColumn("_folder", self.folder), self._stored()
+        if old is not None:
+            touched = [row[0] for row in new.select("_folder").distinct().collect()]  # numbers below that of the folders
+            new = new.unionByName(old.where(F.col("_folder").isin(touched)).join(changes.select(self.key), self.key, "left_anti"))
+        change = f"{self.changes}/{len(list_names(self.spark, self.changes)) + 1:06d}"
+        new.write.mode("overwrite").parquet(f"{change}/rows")
+        self._replace(change)
+        fs, path = _fs_path(self.spark, f"{change}/rows")
+        fs.delete(path, True)

@@ -19,8 +19,8 @@ from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
-from cartonyard.plans import catch_up, jobs, outbound
-from cartonyard.plans.storage import RunFolder, RunSeries, VersionedTable
+from cartonyard.plans import catch_up, hand_out, jobs, outbound
+from cartonyard.plans.storage import HashedTable, RunFolder, RunSeries, VersionedTable, fingerprint
 from cartonyard.sources import edi, mailbox
 from cartonyard.sources.tables import Warehouse, table_path
 from cartonyard.streaming import edi_files as stream_edi
@@ -116,14 +116,20 @@ def reset_mirror_flags(spark: SparkSession, root: str, start: str = REPLAY_START
     return stock.reset_mirror_flags(_wh(spark, root).cartons, start, end)
 
 
+def _hand_out(spark: SparkSession, root: str, job: str, choose) -> DataFrame:
+    folder = _lasting(spark, job, root)
+    return hand_out.hand_out(RunSeries(spark, folder + "/runs"), HashedTable(spark, folder + "/flags", "runningno"),
+                             _wh(spark, root).cartons, choose)
+
+
 def take_pending(spark: SparkSession, root: str, n: int = PENDING_BATCH) -> DataFrame:
-    batch, _ = stock.take_pending(_wh(spark, root).cartons, n)
-    return batch
+    """The next ``n`` cartons; each call over the same ``root`` goes on where the last one ended."""
+    return _hand_out(spark, root, "take_pending", lambda cartons: stock.take_pending(cartons, n))
 
 
 def carton_events(spark: SparkSession, root: str) -> DataFrame:
-    events, _ = stock.carton_events(_wh(spark, root).cartons)
-    return events
+    """Events of the cartons that no earlier call over the same ``root`` returned."""
+    return _hand_out(spark, root, "carton_events", stock.carton_events)
 
 
 # --- receiving -------------------------------------------------------------
@@ -156,7 +162,9 @@ def clean_part_names(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    out, _ = rcv.resolve_keys(w.receipt_rows, w.plan_lines)
+    run = RunFolder(spark, _state(spark, "resolve_keys", root))
+    out, rejects = rcv.resolve_keys(w.receipt_rows, w.plan_lines)
+    run.step("rejects", lambda: rejects)
     return out
 
 
@@ -240,8 +248,10 @@ def order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_invoices(spark: SparkSession, root: str, as_of: str = PLAN_AS_OF) -> DataFrame:
+    """Orders numbered by an earlier call over the same ``root`` keep their invoices."""
     w = _wh(spark, root)
-    return orders.number_invoices(orders.order_headers(w.plan_lines, w.grouping_rules, as_of), w.consignee_book)
+    return hand_out.open_invoices(RunSeries(spark, _lasting(spark, "number_invoices", root)),
+                                  orders.order_headers(w.plan_lines, w.grouping_rules, as_of), w.consignee_book)
 
 
 def derive_consignees(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +259,9 @@ def derive_consignees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_order_plans(spark: SparkSession, root: str) -> DataFrame:
-    return orders.publish_order_plans(_wh(spark, root).plan_lines)
+    plans = _wh(spark, root).plan_lines
+    hand_out.publish_plans(RunSeries(spark, _lasting(spark, "publish_order_plans", root)), plans)
+    return orders.publish_order_plans(plans)
 
 
 def plan_history(spark: SparkSession, root: str, pono: str | None = None, partno: str | None = None) -> DataFrame:
@@ -302,7 +314,8 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_edi_files(spark: SparkSession, root: str) -> DataFrame:
-    return edi.ingest_edi_files(_wh(spark, root).landed_files)
+    """Each file's records are written by the first call over the same ``root`` that sees it."""
+    return hand_out.ingest_files(RunSeries(spark, _lasting(spark, "ingest_edi_files", root)), _wh(spark, root).landed_files)
 
 
 def parse_order_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -418,25 +431,30 @@ def stocktake_run(spark: SparkSession, root: str, snap_date: str = SNAP_DATE, ru
 
 # --- invoices and notices ------------------------------------------------------------
 
-def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED,
-                  keep=None) -> dict:
+def _packing_run(spark: SparkSession, root: str) -> RunFolder:
+    """The folder of steps that the packing-list queries of this application share while their tables stay the same."""
+    from cartonyard.session import state_folder
+    tables = ("packing_rows", "plan_lines", "consignee_book", "grouping_rules", "scan_outs", "cartons", "territories")
+    key = fingerprint(spark, [table_path(root, name) for name in tables])
+    return RunFolder(spark, state_folder(spark, "packing", f"{spark.sparkContext.applicationId}-{key}"))
+
+
+def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, seed: int = SEED) -> dict:
     """The packing-list invoices and everything built from them, as DataFrames.
 
-    ``keep(name, df)`` may commit the shared intermediate results (the
-    matches, the invoice plans and the tickets) and return them read back,
-    so the later results start from them instead of recomputing them.
+    The matches, the invoice plans and the tickets are written once and read
+    back by all queries that start from them.
     """
-    keep = keep or (lambda name, df: df)
-    w = _wh(spark, root)
-    matched = keep("matched", _matched(spark, root))
-    iplans = keep("iplans", inv.invoice_plans(matched, w.plan_lines))
+    w, run = _wh(spark, root), _packing_run(spark, root)
+    matched = run.step("matched", lambda: _matched(spark, root))
+    iplans = run.step("iplans", lambda: inv.invoice_plans(matched, w.plan_lines))
     built = inv.orders_from_packing_list(iplans, w.consignee_book)
     pallets, pallet_lines = ship.build_pallets(matched)
-    tickets = keep("tickets", ship.issue_tickets(matched, as_of, seed))
+    tickets = run.step(f"tickets-{as_of}-{seed}", lambda: ship.issue_tickets(matched, as_of, seed))
     specs = inv.pallet_specs(pallet_lines, iplans, inv.packing_sizes(w.packing_rows))
-    return {"tables": w, "matched": matched, "iplans": iplans, **built, "pallets": pallets,
+    return {"run": run, "tables": w, "matched": matched, "iplans": iplans, **built, "pallets": pallets,
             "pallet_lines": pallet_lines, "tickets": tickets, "specs": specs,
-            "pack_details": inv.issue_pack_details(tickets, iplans, w.grouping_rules)}
+            "pack_details": run.step(f"pack_details-{as_of}-{seed}", lambda: inv.issue_pack_details(tickets, iplans, w.grouping_rules))}
 
 
 def orders_from_packing_list(spark: SparkSession, root: str) -> DataFrame:
@@ -494,43 +512,56 @@ def lot_recall_trace(spark: SparkSession, root: str) -> DataFrame:
     return loading.lot_recall_trace(w.cartons, w.scan_outs, ship.clean_packing_list(w.packing_rows))
 
 
-def _loading(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame, DataFrame, DataFrame]:
-    """The tables, the tickets, the scans with their tickets, and what each ticket holds."""
-    w = _wh(spark, root)
-    tickets = ship.issue_tickets(_matched(spark, root), TICKET_AS_OF, SEED)
-    scans = loading.ticket_scans(tickets, w.scan_outs, w.cartons)
-    return w, tickets, scans, loading.loaded_tickets(scans)
+def _loading(spark: SparkSession, root: str) -> tuple[dict, DataFrame, DataFrame]:
+    """The invoices' state, the scans with their tickets, and what each ticket holds."""
+    built = invoice_state(spark, root)
+    w, run = built["tables"], built["run"]
+    scans = run.step("scans", lambda: loading.ticket_scans(built["tickets"], w.scan_outs, w.cartons))
+    return built, scans, run.step("loaded_tickets", lambda: loading.loaded_tickets(scans))
 
 
 def order_fulfilment_report(spark: SparkSession, root: str) -> DataFrame:
-    w, tickets, _, loaded = _loading(spark, root)
-    return loading.order_fulfilment(orders.order_lines(w.plan_lines), w.plan_lines, tickets, loaded)
+    built, _, loaded = _loading(spark, root)
+    plans = built["tables"].plan_lines
+    return loading.order_fulfilment(orders.order_lines(plans), plans, built["tickets"], loaded)
 
 
-def _shipping_run(spark: SparkSession, root: str, run_id: str | None, sent: str | None) -> tuple[RunFolder, DataFrame]:
+def _shipping_run(spark: SparkSession, root: str, run_id: str | None, sent: str) -> tuple[RunFolder, DataFrame]:
     run = RunFolder(spark, _state(spark, "outbound_shipping", root, run_id=run_id))
-    built = invoice_state(spark, root, keep=lambda name, df: run.step(name, lambda: df))
-    w = built["tables"]
-    return run, outbound.outbound_shipping_run(run, built, w.scan_outs, w.cartons, w.territories, NOTICE_AS_OF,
-                                               VersionedTable(spark, sent or run.path("sent")))
+    built, scans, loaded = _loading(spark, root)
+    return run, outbound.outbound_shipping_run(run, built["tickets"], scans, loaded, _notices(spark, root), VersionedTable(spark, sent))
+
+
+def _notices(spark: SparkSession, root: str) -> DataFrame:
+    """The notice records of all complete invoices that can be sent; those that can't are written to ``unsendable``."""
+    built, _, loaded = _loading(spark, root)
+
+    def lines() -> DataFrame:
+        complete = loading.loading_progress(built["tickets"], loaded).filter("is_complete").select("invoice")
+        return outbound.notice_lines(built, loaded, complete, built["tables"].territories, NOTICE_AS_OF)
+
+    notes, rejects = notices.split_unsendable(built["run"].step("rendered", lines))
+    built["run"].step("unsendable", lambda: rejects)
+    return notes
 
 
 def outbound_shipping_run(spark: SparkSession, root: str, run_id: str | None = None, sent: str | None = None) -> DataFrame:
-    """``sent`` names the table of sent invoices that all runs share; by default it sits in the run's folder."""
-    return _shipping_run(spark, root, run_id, sent)[1]
+    """``sent`` names the table of sent invoices that runs share; by default this query has its own for each ``root``."""
+    return _shipping_run(spark, root, run_id, sent or _lasting(spark, "outbound_shipping", root))[1]
 
 
 def shipping_notice_export(spark: SparkSession, root: str, run_id: str | None = None, sent: str | None = None) -> DataFrame:
-    run, _ = _shipping_run(spark, root, run_id, sent)
+    """The notices of all complete invoices that no earlier call sent; ``sent`` as for ``outbound_shipping_run``."""
+    run, _ = _shipping_run(spark, root, run_id, sent or _lasting(spark, "notice_export", root))
     return spark.read.parquet(run.path("notices"))
 
 
 def write_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the notices under the session's checkpoint folder and reads them back."""
+    """Writes the notices of all complete invoices under the session's checkpoint folder and reads them back."""
     from pyspark.sql import functions as F
-    run, _ = _shipping_run(spark, root, None, None)
-    notices.write_documents(notices.documents(spark.read.parquet(run.path("notices"))), run.path("documents"))
-    return (spark.read.text(run.path("documents")).withColumn("file", F.input_file_name())
+    folder = _state(spark, "documents", root)
+    notices.write_documents(notices.documents(_notices(spark, root)), folder)
+    return (spark.read.text(folder).withColumn("file", F.input_file_name())
             .groupBy("invoice").agg(F.count("*").alias("lines"), F.count_distinct("file").alias("files")))
 
 
@@ -539,13 +570,13 @@ def _picks(scans: DataFrame) -> DataFrame:
 
 
 def bind_tickets(spark: SparkSession, root: str) -> DataFrame:
-    w, _, scans, _ = _loading(spark, root)
-    return inv.bind_tickets(_picks(scans), w.cartons, issue_pack_details(spark, root))[0]
+    built, scans, _ = _loading(spark, root)
+    return inv.bind_tickets(_picks(scans), built["tables"].cartons, built["pack_details"])[0]
 
 
 def resolve_scan_outs(spark: SparkSession, root: str) -> DataFrame:
-    w, _, scans, _ = _loading(spark, root)
-    return inv.resolve_scan_outs(_picks(scans), issue_pack_details(spark, root), w.cartons)
+    built, scans, _ = _loading(spark, root)
+    return inv.resolve_scan_outs(_picks(scans), built["pack_details"], built["tables"].cartons)
 
 
 def invoice_readiness(spark: SparkSession, root: str) -> DataFrame:
@@ -553,7 +584,7 @@ def invoice_readiness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _notice_section(spark: SparkSession, root: str, section: int) -> DataFrame:
-    return shipping_notice_export(spark, root).filter(f"section = {section}")
+    return _notices(spark, root).filter(f"section = {section}")
 
 
 def notice_headers(spark: SparkSession, root: str) -> DataFrame:
