@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartonyard.llm.byte_bpe import SPLIT_PATTERN
-from cartonyard.llm.shared import broadcast, chunks, read_bytes
+from cartonyard.llm.shared import broadcast, chunks, read_bytes, remember
 
 SPACE = "▁"  # stands for a space in a sentencepiece vocabulary
 ALIGNED = "struct<n_a long, n_b long, groups string, exact array<int>, irregular array<long>>"
@@ -159,6 +159,7 @@ class Alignment:
 
         @F.arrow_udf(ALIGNED)
         def aligned(texts: pa.Array) -> pa.Array:
+            remember("alignment", token_pair.cache_clear)
             pair = token_pair(*files.value)
             done = [pair.align(part) for part in chunks(texts, 1 << 20)]
             return pa.concat_arrays(done) if done else pair.align(texts)

@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cartonyard.llm.shared import broadcast, chunks, read_bytes
+from cartonyard.llm.shared import broadcast, chunks, read_bytes, remember
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -241,6 +241,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
+            remember("byte_bpe", vocabulary.cache_clear)
             words = vocabulary(rank_file.value, pattern)
             done = [words.encode(part) for part in chunks(texts)]
             return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
@@ -253,6 +254,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(ids: pa.Array) -> pa.Array:
+            remember("byte_bpe", vocabulary.cache_clear)
             return vocabulary(rank_file.value, pattern).decode(ids)
 
         return decoded(ids)

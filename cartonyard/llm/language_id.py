@@ -27,13 +27,14 @@ from cartonyard.llm.shared import broadcast
 
 BUCKETS = 1 << 16  # n-grams are numbered by hash
 UNKNOWN = "und"
+LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def ngram_presence(text: str | None, flags: np.ndarray) -> np.ndarray:
     """The buckets of the text's n-grams, each once; ``flags`` is scratch space of BUCKETS zeros."""
     words = NOT_LETTERS.sub(" ", text or "").lower()
-    if not words.strip():
+    if not LETTER.search(words):
         return np.empty(0, np.int64)
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), np.uint32)
     grams = codes * np.uint32(0x9E3779B1)
@@ -96,18 +97,19 @@ def fit_kernel_ridge(found: list[np.ndarray], labels: list[str], landmarks: int
 
 
 def fit_languages(labelled: DataFrame, text: str, lang: str, key: str, most_per_label: int = 600,
-                  most_labels: int = 200) -> LanguageModel | None:
+                  most_rows: int = 120_000) -> LanguageModel | None:
     """A model learnt from a sample of ``labelled``.
 
-    Of each of the ``most_labels`` most frequent labels at most about
-    ``most_per_label`` rows are taken, by the hash of ``key``; a sampled text
-    reaches the driver as its n-gram set, which is bounded however long it is.
+    Of each label at most about ``most_per_label`` rows are taken, by the hash
+    of ``key``, and fewer if ``most_rows`` don't suffice for all labels; a sampled
+    text reaches the driver as its n-gram set, which is bounded however long it is.
     Without labelled texts there is no model.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(most_labels).collect()
+    counts = known.groupBy(lang).count().collect()
     if not counts:
         return None
+    most_per_label = max(1, min(most_per_label, most_rows // len(counts)))
     share = F.create_map(*[F.lit(x) for row in counts for x in (row[0], min(1.0, most_per_label / row[1]))])
     place = F.pmod(F.xxhash64(key, F.lit("language")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = (known.where(place < F.coalesce(F.try_element_at(share, F.col(lang)), F.lit(0.0)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,25 @@ def broadcast(spark: SparkSession, value):
     return spark.sparkContext.broadcast(value)
 
 
+_remembered: dict[str, Callable[[], None]] = {}
+
+
+def remember(operator: str, forget: Callable[[], None]) -> None:
+    """Say that ``operator`` keeps things in this Python worker, which ``forget`` drops.
+
+    Spark hands a worker from one stage to the next.  What other operators
+    kept is dropped here, so that a job of many stages needs no more memory
+    than its largest one.
+    """
+    if operator not in _remembered:
+        for drop in _remembered.values():
+            drop()
+        _remembered.clear()
+        _remembered[operator] = forget
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 class WordHashes(dict):
     """64-bit hashes by word, remembered."""
 
@@ -74,6 +94,7 @@ WORD_HASHES = WordHashes()
 
 def shingle_hashes(words: list, size: int) -> np.ndarray:
     """A 64-bit hash for each run of ``size`` words."""
+    remember("shingles", WORD_HASHES.clear)
     single = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
     count = len(words) - size + 1
     mixed = single[:count].copy()

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cartonyard.llm.shared import broadcast, read_bytes
+from cartonyard.llm.shared import broadcast, read_bytes, remember
 
 SPACE = "▁"  # stands for a space in the vocabulary
 
@@ -75,6 +75,7 @@ def token_count(spark: SparkSession, text: Column | str, model_path: str) -> Col
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
+        remember("token_counts", word_counts.cache_clear)
         counts = word_counts(model.value)
         return pa.array([counts.count(text.as_py()) for text in texts], pa.int64())
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartonyard.llm.shared import broadcast
+from cartonyard.llm.shared import broadcast, remember
 
 BUCKETS = 1 << 16  # n-grams are numbered by hash
 PIECE = 1000  # characters of a run that are hashed at once
@@ -163,6 +163,7 @@ def toxicity(df: DataFrame, model: ToxicityModel, text: str | Column) -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
+        remember("toxicity", shared.value.known.clear)
         return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
 
     return scored(text)
