@@ -20,15 +20,23 @@ from cartonyard.sources.tables import read_table as table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose toxicity is likelier below 0.3, by a model learnt from the labelled ones."""
+    """Documents whose toxicity is likelier below 0.3, by a model learnt from the labelled ones.
+
+    Null texts and those without words stay.
+    """
     labels = table(spark, root, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
-    known = docs.join(labels, docs["doc_id"] == labels["labelled"]).select("doc_id", "text", "toxic")
+    texts = docs.select("doc_id", "text")
+    known = texts.join(labels, texts["doc_id"] == labels["labelled"]).select("doc_id", "text", "toxic")
     model = toxicity.fit_toxicity(known, "text", "toxic", "doc_id")
-    return docs.where(toxicity.toxicity(docs, model, "text") < 0.3)
+    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[\p{L}\p{N}]")
+    return docs.where(wordless | (toxicity.toxicity(docs, model, "text") < 0.3))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id."""
+    """One document of each group of near duplicates, the one with the least id.
+
+    Null texts and those without words are like no other and stay.
+    """
     groups = near_duplicates.near_duplicates(docs, "doc_id", "text")
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
@@ -39,19 +47,21 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
     Documents of which nothing is left go, other than those that were empty before.
     """
-    found = repeats.without_repeats(docs, "doc_id", "text")
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("doc")
+    found = repeats.without_repeats(docs.select("doc_id", "text", others), "doc_id", "text")
     text = F.when(F.col("repeats.n_removed") > 0, repeats.as_text("repeats.kept")).otherwise(F.col("text"))
     found = found.withColumn("text", text).where("repeats.n_removed = 0 OR trim(text) <> ''")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return found.select([changed.get(name, F.col(f"doc.`{name}`")) for name in docs.columns])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     return decontaminate.without_items(docs, table(spark, root, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with their ids in a byte-level BPE vocabulary."""
+    """The documents with their ids in a byte-level BPE vocabulary, none for null and empty texts."""
     return docs.withColumn("token_ids", ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken")).encode("text"))
 
 
