@@ -19,7 +19,7 @@ from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
-from cartonyard.plans import catch_up, hand_out, jobs, outbound
+from cartonyard.plans import catch_up, hand_out, jobs, merges, outbound
 from cartonyard.plans.storage import HashedTable, RunFolder, RunSeries, VersionedTable, fingerprint
 from cartonyard.sources import edi, mailbox
 from cartonyard.sources.tables import Warehouse, table_path
@@ -634,3 +634,10 @@ def order_catch_up_run(spark: SparkSession, root: str, start: str | None = None,
     w = _wh(spark, root)
     series = RunSeries(spark, state or _lasting(spark, "order_catch_up", root))
     return catch_up.order_catch_up_run(series, w.plan_lines, w.grouping_rules, start, end)
+
+
+def merge_lifecycle_run(spark: SparkSession, root: str, completed: str | None = None, state: str | None = None) -> DataFrame:
+    """``completed`` names the folder in which ``stream_receipt_progress`` lists complete receipts."""
+    w = _wh(spark, root)
+    series = RunSeries(spark, state or _lasting(spark, "merge_lifecycle", root))
+    return merges.merge_lifecycle_run(series, w.receipt_rows, w.cartons, completed and spark.read.parquet(completed))

@@ -160,7 +160,8 @@ def stream_receipt_progress(spark: SparkSession, events_path: str, cartons: Data
     Received scans count each serial once (checkpointed de-duplication).
     Each micro-batch writes its new counts per receipt, the running totals
     (the previous totals plus the batch's counts, one row per receipt) and
-    a progress message for every receipt it changed.
+    a progress message for every receipt it changed.  Receipts that it made
+    complete go to the folder ``completed``, where later jobs take them.
     """
     schema = spark.read.parquet(events_path).schema
     counts_dir, totals_dir = os.path.join(state, "scanned"), os.path.join(state, "totals")
@@ -182,6 +183,7 @@ def stream_receipt_progress(spark: SparkSession, events_path: str, cartons: Data
         so_far = read_batches(spark, totals_dir, SCANNED_SCHEMA).filter(F.col("micro_batch") == batch_id)
         touched = fresh.select("receivingkey")
         progress = S.receipt_scan_progress(lines.join(touched, "receivingkey", "left_semi"), so_far)
+        write_batch(progress.filter("complete").select("receivingkey"), os.path.join(state, "completed"), batch_id)
         body = F.struct(F.col("receivingkey").alias("receive_no"), "plan_ctn", "rec_ctn",
                         F.col("remaining").alias("diff_ctn"), "complete")
         write_batch(progress.select(F.col("receivingkey").alias("receive_no"),
