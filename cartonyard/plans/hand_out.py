@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartonyard.operators import orders as O
 from cartonyard.operators.tables import backfill, null_safe_join_condition
-from cartonyard.plans.storage import HashedTable, RunSeries
+from cartonyard.plans.storage import HashedTable, RunFolder, RunSeries
 from cartonyard.sources import edi
 
 
@@ -53,17 +53,23 @@ def open_invoices(series: RunSeries, orders: DataFrame, consignees: DataFrame) -
     return found.join(orders, null_safe_join_condition(found, orders, O.ORDER_KEY), "left_semi")
 
 
-def ingest_files(series: RunSeries, files: DataFrame) -> DataFrame:
-    """Write the records and rejects of the landed files that no earlier run loaded, and register their names.
-
-    The report covers all files; ``loaded`` tells which of them have been loaded, now or before.
-    """
-    run, register = series.open(), series.all("register")
+def write_new_files(run: RunFolder, files: DataFrame, register: DataFrame | None) -> DataFrame:
+    """Write the report, records and rejects of the landed files that ``register`` lacks; returns the report."""
     report, plans, receipts, rejects = edi.load_edi_files(files, register)
     report = run.step("report", lambda: report)
     run.step("register", lambda: report.filter("loaded").select("file_name", "path"))
     for name, rows in (("plans", plans), ("receipts", receipts), ("rejects", rejects)):
         run.step(name, lambda rows=rows: rows)
+    return report
+
+
+def ingest_files(series: RunSeries, files: DataFrame) -> DataFrame:
+    """Load the landed files that no earlier run loaded, and register their names.
+
+    The report covers all files; ``loaded`` tells which of them have been loaded, now or before.
+    """
+    run, register = series.open(), series.all("register")
+    report = write_new_files(run, files, register)
     series.close(run)
     if register is None:
         return report

@@ -19,7 +19,7 @@ from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
 from cartonyard.operators import stock
-from cartonyard.plans import catch_up, hand_out, jobs, merges, outbound
+from cartonyard.plans import catch_up, daily, hand_out, jobs, merges, outbound
 from cartonyard.plans.storage import HashedTable, RunFolder, RunSeries, VersionedTable, fingerprint
 from cartonyard.sources import edi, mailbox
 from cartonyard.sources.tables import Warehouse, table_path
@@ -641,3 +641,8 @@ def merge_lifecycle_run(spark: SparkSession, root: str, completed: str | None =
     w = _wh(spark, root)
     series = RunSeries(spark, state or _lasting(spark, "merge_lifecycle", root))
     return merges.merge_lifecycle_run(series, w.receipt_rows, w.cartons, completed and spark.read.parquet(completed))
+
+
+def edi_daily_run(spark: SparkSession, root: str, as_of: str | None = None, state: str | None = None) -> DataFrame:
+    w = _wh(spark, root)
+    return daily.edi_daily_run(RunSeries(spark, state or _lasting(spark, "edi_daily", root)), w.landed_files, w.grouping_rules, as_of)
