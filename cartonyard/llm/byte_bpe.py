@@ -243,7 +243,7 @@ class ByteBpe:
         def encoded(texts: pa.Array) -> pa.Array:
             remember("byte_bpe", vocabulary.cache_clear)
             words = vocabulary(rank_file.value, pattern)
-            done = [words.encode(part) for part in chunks(texts)]
+            done = [words.encode(part) for part in chunks(texts, 2 << 20)]  # the pieces of a text take far more than itself
             return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
         return encoded(text)

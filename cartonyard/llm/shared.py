@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -75,6 +76,9 @@ def remember(operator: str, forget: Callable[[], None]) -> None:
         _remembered[operator] = forget
         gc.collect()
         pa.default_memory_pool().release_unused()
+        give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have this
+        if give_back:
+            give_back(0)
 
 
 class WordHashes(dict):
