@@ -113,11 +113,6 @@ def receipt_scan_progress(lines: DataFrame, scanned_counts: DataFrame) -> DataFr
                     (remaining <= 0).alias("complete"))
 
 
-def scan_windows(events: DataFrame, width: str = "1 hour") -> Column:
-    """Tumbling window of ``width`` on the event time, aligned to midnight."""
-    return F.window(F.col("event_ts"), width)
-
-
 def scan_counts(events: DataFrame, width: str = "1 hour") -> DataFrame:
     """Batch form: scans per employee per tumbling window (NULL employee counts 0)."""
     e = events.dropDuplicates(["event_id"])

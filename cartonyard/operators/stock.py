@@ -203,12 +203,6 @@ def stocktake_snapshot(stocktake: DataFrame, cartons: DataFrame, snap_date: dt.d
         "count_shelve", "palletno", "stktakechkflg")
 
 
-def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Add a snapshot to the dated history; a repeat changes only shelf and pallet."""
-    from cartonyard.operators.tables import upsert
-    return upsert(history, snapshot, keys=["snap_date", "runningno"], update_cols=["shelve", "palletno"])
-
-
 def stock_movement(book: DataFrame, cartons: DataFrame, start, end) -> DataFrame:
     """Per listed part: opening cartons, cartons received and cartons issued out.
 

@@ -7,10 +7,13 @@ change returns a new DataFrame; jobs write it to a new snapshot folder.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartonyard.session import checkpoint_root
+
 
 def _asc(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -20,6 +23,22 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str])
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _sizes_before(sizes: DataFrame, group: list[str]) -> DataFrame:
+    """``sizes`` with ``_offset``: the sum of ``_size`` over all groups before, in two levels.
+
+    The groups are written in sorted ranges.  Each range is summed up on its
+    own, and starts from the totals of the ranges before it.
+    """
+    checkpoint_root(sizes.sparkSession)
+    ranges = sizes.repartitionByRange(*_asc(group)).withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = sorted(ranges.groupBy("_range").agg(F.sum("_size")).collect())  # one row for each range
+    starts = accumulate((size for _, size in totals), initial=0)
+    start = F.create_map(*[F.lit(x) for (at, _), before in zip(totals, starts) for x in (at, int(before))]) if totals else None
+    run = Window.partitionBy("_range").orderBy(*_asc(group)).rowsBetween(Window.unboundedPreceding, -1)
+    first = start[F.col("_range")] if totals else F.lit(0)
+    return ranges.select(*group, (first + F.coalesce(F.sum("_size").over(run), F.lit(0))).alias("_offset"))
+
+
 def number_rows(df: DataFrame, name: str, order: list[str], group: list[str],
                 partition: list[str] | None = None, start: int | Column = 1,
                 weight: str | None = None) -> DataFrame:
@@ -27,7 +46,7 @@ def number_rows(df: DataFrame, name: str, order: list[str], group: list[str],
 
     ``group`` is a leading part of ``order`` that splits the rows into
     groups numbered independently; each group's offset comes from a running
-    sum over one row per group.  ``partition`` restarts the numbering (for
+    sum over one row per group, itself split into ranges.  ``partition`` restarts the numbering (for
     example per day or per prefix).  ``weight`` names a column of counts when
     a row stands for several consecutive numbers; the row then gets the first.
     NULLs sort last.
@@ -38,8 +57,11 @@ def number_rows(df: DataFrame, name: str, order: list[str], group: list[str],
     keys = partition + group
     w = F.col(weight) if weight else F.lit(1)
     sizes = df.groupBy(*keys).agg(F.sum(w).alias("_size"))
-    run = Window.partitionBy(*partition).orderBy(*_asc(group)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(run), F.lit(0)).alias("_offset"))
+    if partition:
+        run = Window.partitionBy(*partition).orderBy(*_asc(group)).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(run), F.lit(0)).alias("_offset"))
+    else:
+        offsets = _sizes_before(sizes, group)
     inner = Window.partitionBy(*keys).orderBy(*_asc(rest)) if rest else None
     if weight:
         within = (F.coalesce(F.sum(w).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -82,17 +104,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: l
     return joined.select(*cols)
 
 
-def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the rows of ``source`` whose key ``target`` lacks; each new key once."""
-    new = source.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(new.select(*target.columns))
-
-
-def delete_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    """Remove the rows whose key is listed; deleting twice equals once."""
-    return target.join(keys_df.select(*keys).distinct(), keys, "left_anti")
-
-
 def backfill(target: DataFrame, source: DataFrame, on: list[str], columns: list[str],
              where: Column | None = None, only_missing: bool = False) -> DataFrame:
     """Update-from-join: set ``columns`` of ``target`` rows from the matching ``source`` row.

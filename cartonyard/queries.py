@@ -346,10 +346,16 @@ def _state(spark: SparkSession, job: str, root: str, *params, run_id: str | None
 
 
 def _lasting(spark: SparkSession, job: str, root: str) -> str:
-    """The folder in which ``job`` keeps what its next run over ``root`` needs."""
+    """The folder in which ``job`` keeps what its next run over ``root`` needs.
+
+    It lies below the folder that the setting ``spark.cartonyard.state.dir``
+    names.  Without that setting the state ends with the application.
+    """
     import hashlib
     from cartonyard.session import state_folder
-    return state_folder(spark, job, "lasting-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16])
+    name = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    base = spark.conf.get("spark.cartonyard.state.dir", None)
+    return os.path.join(base, job, name) if base else state_folder(spark, job, f"{spark.sparkContext.applicationId}-{name}")
 
 
 def purge_scan_events(spark: SparkSession, root: str, as_of: str = PURGE_AS_OF) -> DataFrame:

@@ -50,6 +50,16 @@ def test_cartons_are_handed_out_once(spark):
     assert q.carton_events(spark, root).isEmpty()
 
 
+def test_state_lasts_where_the_session_says(spark, scratch):
+    root = data_dir("sf0.001")
+    spark.conf.set("spark.cartonyard.state.dir", scratch)
+    try:
+        first = q.take_pending(spark, root, n=3)
+        assert all(path.startswith(f"file://{scratch}/take_pending/") for path in first.inputFiles())
+    finally:
+        spark.conf.unset("spark.cartonyard.state.dir")
+
+
 def test_a_batch_that_was_not_marked_comes_again(spark, scratch):
     cartons = read_table(spark, data_dir("sf0.001"), "cartons")
     choose = lambda table: table.where("NOT coalesce(is_check, false)").orderBy("runningno").limit(3).select("runningno")

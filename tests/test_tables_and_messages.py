@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from cartonyard.operators.tables import backfill
+from cartonyard.operators.tables import backfill, number_rows
 from cartonyard.sources import jdbc
 from cartonyard.sources.messages import from_messages, to_messages
 
@@ -99,3 +99,15 @@ def test_jdbc_options():
         jdbc.jdbc_read_options(url, "receipts", "id")
     w = jdbc.jdbc_write_options(url, "cartons", batch_size=2000)
     assert (w["batchsize"], w["truncate"]) == ("2000", "true")
+
+
+def test_numbers_over_all_groups_need_no_single_task(spark):
+    rows = [(None if i % 17 == 0 else f"g{i % 23:02d}", i, i % 4) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, i int, n int").repartition(6)
+    order = sorted(rows, key=lambda row: (row[0] is None, row[0] or "", row[1]))
+    numbered = number_rows(df, "at", order=["g", "i"], group=["g"], start=5)
+    assert {row.i: row["at"] for row in numbered.collect()} == {row[1]: at for at, row in enumerate(order, 5)}
+    weighted = {row.i: row["at"] for row in number_rows(df, "at", order=["g", "i"], group=["g"], weight="n").collect()}
+    assert all(weighted[row[1]] == 1 + sum(other[2] for other in order[:at]) for at, row in enumerate(order))
+    assert "SinglePartition" not in numbered._jdf.queryExecution().toString()
+    assert number_rows(df.limit(0), "at", order=["g", "i"], group=["g"]).collect() == []
