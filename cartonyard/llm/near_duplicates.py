@@ -10,11 +10,14 @@ a band, and documents that agree in a band may be alike.
    pairs.  Their sketches give an estimate of the similarity, corrected for
    registers that agree by chance, and each node's best pairs are verified on
    the full sets.
-3. Verified links give first components.  A pair that could still join two of
-   them is a node outside its band value's largest component with any other
-   node there.  What both nodes lack of a third one's set, and shingles that
-   no other node has, bound what the pair can share.  That rules out most of
-   these pairs exactly; the others are all estimated and verified.
+3. Verified links give first components.  Where a band value still holds
+   several, all its nodes are compared with one in their middle, the pivot,
+   which joins most of them.
+4. A pair that could still join two components is a node outside its band
+   value's largest one with any other node there.  What both lack of the
+   pivot's set, and shingles that no other node has, bound what the pair can
+   share.  That rules out nearly all of these pairs exactly; the others are
+   all estimated and verified.
 
 So no value's members are paired with each other except where that can join
 components, and no link between components is lost.
@@ -128,15 +131,23 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def parted_values(mates: DataFrame, found: DataFrame) -> DataFrame:
-    """The nodes of band values that more than one component shares: value, node, component, and the largest component."""
+    """The nodes of band values that more than one component shares, with their component and the value's largest one."""
     placed = (mates.join(found, "node", "left")
-              .select("value", "node", F.coalesce("component", "node").alias("component")))
+              .select(*[mates[name] for name in mates.columns], F.coalesce("component", "node").alias("component")))
     sizes = placed.groupBy("value", "component").count()
     parted = (sizes.groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                          F.count("*").alias("parts")).where("parts > 1"))
     return placed.join(parted.drop("parts"), "value")
 
 
+def with_pivots(parted: DataFrame) -> DataFrame:
+    """Each band value's pivot: its node that has the most company in all its values, so one in the middle of a group."""
+    company = parted.groupBy("node").agg(F.sum("members").alias("company"))
+    pivots = parted.select("value", "node").join(company, "node").groupBy("value").agg(
+        F.max_by("node", F.struct("company", -F.col("node"))).alias("pivot"))
+    return parted.join(pivots, "value")
+
+
 def against_pivot():
     """What a set shares with a pivot's set, and marks of what it lacks of it, in LACK_WORDS integers of 64 bits."""
 
@@ -155,30 +166,49 @@ def against_pivot():
     return compared
 
 
-def joining_pairs(parted: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs in a band value that could still join two components.
+def beside_pivots(parted: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each node of ``parted`` compared with the pivots of its values: node, pivot, n, n_pivot, shared, lacks, beyond.
 
-    The pivot of a value is the first node of its largest component.  Two sets
-    share no more of the pivot's than what neither lacks, and beyond it no more
-    than either has in common with any other node.  The pivot has nothing beyond
-    its own set.
+    ``beyond`` is how many shingles outside the pivot's set the node can have
+    in common with others.  A pivot with many nodes is compared in parts.
     """
+    parts = F.ceil(F.max("members") / LINED_UP)
+    asked = (parted.groupBy("node", "pivot").agg(parts.alias("parts"))
+             .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts"))
+    pivots = (parted.groupBy("pivot").agg(parts.alias("parts")).join(sets.withColumnRenamed("node", "pivot"), "pivot")
+              .select("pivot", F.col("found").alias("pivot_set"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     alone = holders_of_shingles(sets).where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    pivots = sets.select(F.col("node").alias("largest"), F.col("found").alias("pivot"))
-    known = (parted.select("node", "largest").distinct().join(sets, "node").join(pivots, "largest")
-             .select("node", "largest", F.size("found").alias("n"), F.size("pivot").alias("n_pivot"),
-                     against_pivot()("found", "pivot").alias("p"))
-             .join(alone, "node", "left")
-             .select("node", "largest", "n", "n_pivot", "p.lacks",
-                     F.when(F.col("node") == F.col("largest"), 0)
-                     .otherwise(F.col("n") - F.coalesce("alone", F.lit(0)) - F.col("p.shared")).alias("beyond")))
-    placed = stored(parted.join(known, ["node", "largest"]), "placed_nodes")
-    outside = placed.where("component <> largest").select(
+    return (asked.join(sets, "node").join(pivots, ["pivot", "part"])
+            .select("node", "pivot", F.size("found").alias("n"), F.size("pivot_set").alias("n_pivot"),
+                    against_pivot()("found", "pivot_set").alias("p"))
+            .join(alone, "node", "left")
+            .select("node", "pivot", "n", "n_pivot", "p.*", F.when(F.col("node") == F.col("pivot"), 0).otherwise(
+                F.col("n") - F.coalesce("alone", F.lit(0)) - F.col("p.shared")).alias("beyond")))
+
+
+def links_to_pivots(compared: DataFrame, least: float) -> DataFrame:
+    """The nodes that are alike to a pivot, with it."""
+    alike = F.col("shared") * (1 + least) >= least * (F.col("n") + F.col("n_pivot")) - 1e-6
+    return compared.where((F.col("node") != F.col("pivot")) & alike).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+
+
+def joining_pairs(parted: DataFrame, compared: DataFrame, least: float) -> DataFrame:
+    """Pairs in a band value that could still join two components.
+
+    Two sets share no more of the pivot's than what neither lacks, and beyond
+    it no more than either has in common with any other node.  A node that
+    can't share enough even with the value's smallest set has no pair.
+    """
+    placed = stored(parted.join(compared, ["node", "pivot"]), "placed_nodes")
+    smallest = placed.groupBy("value").agg(F.min("n").alias("smallest"))
+    enough = (F.col("shared") + F.col("beyond")) * (1 + least) >= least * (F.col("n") + F.col("smallest")) - 1e-6
+    hopeful = placed.join(smallest, "value").where(enough)
+    outside = hopeful.where("component <> largest").select(
         "value", *[F.col(name).alias(f"{name}_x") for name in ("node", "component", "n", "lacks", "beyond")])
     lacked = sum((F.bit_count(F.col("lacks")[i].bitwiseOR(F.col("lacks_x")[i])) for i in range(LACK_WORDS)), F.lit(0))
     most = F.col("n_pivot") - lacked + F.least("beyond", "beyond_x")
     possible = most * (1 + least) >= least * (F.col("n") + F.col("n_x")) - 1e-6
-    return (outside.join(placed, (outside["value"] == placed["value"]) & (F.col("component") != F.col("component_x")) & possible)
+    return (outside.join(hopeful, (outside["value"] == hopeful["value"]) & (F.col("component") != F.col("component_x")) & possible)
             .select(F.greatest("node_x", "node").alias("a"), F.least("node_x", "node").alias("b")).distinct())
 
 
@@ -203,19 +233,23 @@ def near_duplicates(df: DataFrame, key: str, text: str, size: int = 5, least: fl
     order = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
     first = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
 
-    def sets(asked: DataFrame) -> DataFrame:
-        found = texts.join(asked.distinct(), "node").select("node", full_set(size)("text").alias("found"))
-        return stored(found.dropDuplicates(["node"]), "shingle_sets")
-
     first = stored(first, "best_pairs")
-    linked = stored(verified(first, sets(first.select(F.explode(F.array("a", "b")).alias("node"))), least), "verified_links")
-    found = components(linked)
+    held = texts.join(mates.select("node").distinct(), "node").select("node", full_set(size)("text").alias("found"))
+    held = stored(held.dropDuplicates(["node"]), "shingle_sets")
+    found = components(stored(verified(first, held, least), "verified_links"))
+
+    def joined(more: DataFrame) -> DataFrame:
+        return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+
     parted = stored(parted_values(mates, found), "parted_values")
     if not parted.isEmpty():
-        held = sets(parted.select(F.explode(F.array("node", "largest")).alias("node")))
-        more = stored(verified(likely_pairs(joining_pairs(parted, held, least), nodes, least), held, least), "verified_links")
+        parted = stored(with_pivots(parted), "pivots")
+        compared = stored(beside_pivots(parted, held.join(parted.select("node").distinct(), "node")), "compared_with_pivots")
+        found = joined(links_to_pivots(compared, least))
+        parted = parted_values(parted.drop("component", "largest"), found)
+        more = stored(verified(likely_pairs(joining_pairs(parted, compared, least), nodes, least), held, least), "verified_links")
         if not more.isEmpty():
-            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+            found = joined(more)
     component = nodes.select("digest", "node").join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     return sketches.join(component, "digest", "left").select(
