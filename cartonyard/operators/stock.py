@@ -75,6 +75,14 @@ def fifo_pick_list(cartons: DataFrame, part: str, match: str = "exact", pivot: i
     return numbered.select("pos", "fifo_month", "partno", "lotno", "runningno", "shelve", "palletno")
 
 
+def open_demand(lines: DataFrame, as_of=None) -> DataFrame:
+    """Order lines that still want cartons and, with ``as_of``, depart on or after it, with the whole cartons they ``need``."""
+    wanted = lines.filter((F.col("ctn") > 0) & ~F.col("deleteflg").eqNullSafe("D"))
+    if as_of is not None:
+        wanted = wanted.filter(F.col("etdtap") >= F.lit(as_of).cast("date"))
+    return wanted.withColumn("need", F.ceil("ctn").cast("bigint"))
+
+
 def reserve_cartons(lines: DataFrame, cartons: DataFrame, as_of=None, pivot: int = 2) -> tuple[DataFrame, DataFrame]:
     """Reserve the oldest pickable cartons for open order lines: (demand, pick list).
 
@@ -84,10 +92,7 @@ def reserve_cartons(lines: DataFrame, cartons: DataFrame, as_of=None, pivot: int
     an equality join.
     """
     line = ["etdtap", "biac", "bishpc", "shiptype", "pono"]
-    open_lines = lines.filter((F.col("ctn") > 0) & ~F.col("deleteflg").eqNullSafe("D"))
-    if as_of is not None:
-        open_lines = open_lines.filter(F.col("etdtap") >= F.lit(as_of).cast("date"))
-    demand = number_rows(open_lines.select(*line, "partno", F.ceil("ctn").cast("bigint").alias("need")), "first_place",
+    demand = number_rows(open_demand(lines, as_of).select(*line, "partno", "need"), "first_place",
                          order=line, group=["etdtap"], partition=["partno"], weight="need")
     pickable = in_stock(cartons.filter(F.col("stockquantity") > 0), R.PICKABLE_EXCLUDED)
     supply = number_rows(_decoded(pickable.select("runningno", "partno", "lotno", "shelve"), pivot), "place",

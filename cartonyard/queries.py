@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartonyard.operators import invoices as inv
 from cartonyard.operators import loading, notices
-from cartonyard.operators import orders
+from cartonyard.operators import orders, planning
 from cartonyard.operators import receiving as rcv
 from cartonyard.operators import scans
 from cartonyard.operators import shipping as ship
@@ -616,12 +616,23 @@ def mailbox_listing(spark: SparkSession, root: str, as_of: str | None = None, lo
 
 # --- planning over both factories, reservation, republishing -------------------------------
 
+SUPPLY_AS_OF = "2022-09-05"
+
 def stock_reservation_run(spark: SparkSession, root: str, as_of: str | None = None, run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
     run = RunFolder(spark, _state(spark, "stock_reservation", root, as_of, run_id=run_id))
     return outbound.stock_reservation_run(run, w.plan_lines, w.cartons, as_of)
 
 
+def part_supply_plan(spark: SparkSession, root: str, as_of: str = SUPPLY_AS_OF) -> DataFrame:
+    w = _wh(spark, root)
+    return planning.part_supply_plan(orders.order_lines(w.plan_lines), rcv.load_receipts(w.receipt_rows), w.cartons, as_of)
+
+
+def plan_change_report(spark: SparkSession, root: str) -> DataFrame:
+    return planning.plan_change_report(_wh(spark, root).plan_lines)
+
+
 def commodity_order_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     w = _wh(spark, root)
     run = RunFolder(spark, _state(spark, "commodity_orders", root, run_id=run_id))
