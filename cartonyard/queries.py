@@ -24,6 +24,7 @@ from cartonyard.plans.storage import HashedTable, RunFolder, RunSeries, Versione
 from cartonyard.sources import edi, mailbox
 from cartonyard.sources.tables import Warehouse, table_path
 from cartonyard.streaming import edi_files as stream_edi
+from cartonyard.streaming import locations
 from cartonyard.streaming import scans as stream_scans
 
 # Default parameters of the named queries.
@@ -376,6 +377,12 @@ def carton_mirror_run(spark: SparkSession, root: str, run_id: str | None = None)
     return stream_scans.carton_mirror_run(spark, table_path(root, "scan_events"), w.cartons, state)
 
 
+def carton_location_history(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """``state`` names the folder that all runs share; by default there is one for each ``root``."""
+    return locations.carton_location_history(spark, table_path(root, "scan_events"), _wh(spark, root).cartons,
+                                             state or _lasting(spark, "carton_locations", root))
+
+
 def scan_counts(spark: SparkSession, root: str, width: str = "1 hour", lateness: str = "4 days",
                 run_id: str | None = None) -> DataFrame:
     state = _state(spark, "scan_counts", root, width, lateness, run_id=run_id)
