@@ -41,6 +41,7 @@ MOST_KEPT = 300_000  # different words a task counts before it passes them on
 MOST_PAIRED = 4_000_000  # tokens whose pairs are counted at once
 PAIR = np.dtype([("item", "i4"), ("other", "i4"), ("n", "i8")])  # ~other if it stands before the item
 PACKED = 4096  # pairs in a row
+GAINED = 10_000  # neighbouring classes of items that are compared with all classes at once
 
 
 def words_of(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -183,8 +184,8 @@ def gains(pairs: np.ndarray, classes: np.ndarray, table: np.ndarray) -> tuple[np
     for side, counts in ((after, table), (~after, table.T)):
         near = np.bincount(row[side] * size + classes[other[side]], pairs["n"][side], len(names) * size).reshape(-1, size)
         at, neighbour = np.nonzero(near)
-        for start in range(0, len(at), 100_000):
-            who, cell = at[start : start + 100_000], neighbour[start : start + 100_000]
+        for start in range(0, len(at), GAINED):
+            who, cell = at[start : start + GAINED], neighbour[start : start + GAINED]
             times = near[who, cell]
             others = counts[:, cell].T.copy()  # the counts without the item itself
             others[np.arange(len(who)), own[who]] -= times
