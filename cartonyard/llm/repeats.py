@@ -194,7 +194,7 @@ def cut(length: int, gram: int):
     return stretched
 
 
-SORTED_BYTES = 1 << 20  # of stretches that one suffix array holds, unless a single key has more
+SORTED_BYTES = 1 << 18  # of stretches that one suffix array holds, unless a single key has more
 
 
 def sort_stretches(length: int):
