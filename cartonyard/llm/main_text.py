@@ -2,10 +2,11 @@
 
 Markup says where most pages keep their text: in an article or main element,
 less the menus, forms, adverts and other parts inside it that tags or class
-names mark.  Pages without such an element are read as a stream of unmarked
-blocks.  The streams of each host go through suffix arrays: strings of bytes
-that come up on two different pages of the host are its template, and what is
-left are the runs of text that only one page has.  A refrain within a page
+names mark.  The unmarked blocks outside it, or all unmarked blocks of a page
+without such an element, are the page's stream.  The streams of all pages of a
+host go through suffix arrays: strings of bytes that come up on two different
+pages are its template.  An article is kept whole; of a page without one, what
+is left are the runs of text that only this page has.  A refrain within a page
 stays, and so does the text of a page that the host has in several copies.
 
 Text is kept whole: character references are decoded, white space within a
@@ -110,7 +111,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
 
 
 def parts():
-    """The main text of a page that marks it, or else its unmarked blocks, one a line."""
+    """The main text of a page that marks it, and the unmarked blocks outside, one a line."""
 
     @F.arrow_udf("struct<main: string, unmarked: string>")
     def parted(pages: pa.Array) -> pa.Array:
@@ -118,7 +119,7 @@ def parts():
         for page in pages:
             inside, outside, found = page_blocks(page.as_py() or "")
             main.append(" ".join(inside) if found else None)
-            unmarked.append(None if found else "\n".join(outside))
+            unmarked.append("\n".join(outside))
         return pa.StructArray.from_arrays([pa.array(main, pa.string()), pa.array(unmarked, pa.string())], ["main", "unmarked"])
 
     return parted
@@ -138,8 +139,9 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html", template_b
     carried = [F.col(f"`{name}`") for name in kept.columns if name != page]
     read = stored(kept.select(F.struct(*carried).alias("page"), host(url).alias("host"),
                               parts()(page).alias("part")), "page_parts")
-    whole = read.where("part.unmarked IS NULL").select("page.*", F.col("part.main").alias("main_text"))
-    streams = read.where("part.unmarked IS NOT NULL").select("page", "host", F.col("part.unmarked").alias("stream"))
+    whole = read.where("part.main IS NOT NULL").select("page.*", F.col("part.main").alias("main_text"))
+    streams = read.select("page", "host", F.col("part.unmarked").alias("stream"), F.col("part.main").isNull().alias("wanted"))
     unique = without_repeats(streams.withColumn("key", F.xxhash64("page")), "key", "stream", template_bytes, within="host", across=True)
+    unique = unique.where("wanted")
     left = F.trim(F.regexp_replace(as_text("repeats.kept"), r"\s+", " "))
     return whole.unionByName(unique.select("page.*", left.alias("main_text")))

@@ -186,6 +186,8 @@ def test_main_text_of_pages(spark):
         ("x", '<div class="sidebar"><article><p>All</p><nav>menu</nav></article></div>', "All"),
         ("x", '<article><p>Text</p></article><div class="comments"><article>first!</article></div>', "Text"),
         ("x", '<article><p title="a > b">Text</p></article>' + "<p a=" * 50, "Text"),
+        ("http://e.example/1", f"<body>{menu}<article><p>Marked.</article>", "Marked."),
+        ("http://e.example/2", f"<body>{menu}<p>Not marked.</p>", "Not marked."),
         (None, None, ""), ("x", "", ""), ("x", "<article", "<article")]
     df = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string, want string")
     rows = main_text(df).collect()
