@@ -141,6 +141,11 @@ def issue_lines(lines: DataFrame) -> DataFrame:
 def pallet_specs(pallet_lines: DataFrame, iplans: DataFrame, sizes: DataFrame) -> DataFrame:
     """Size of each pallet: a named pallet's size from its packing rows, a box's
     from its plan's carton size."""
+    return size_runs(pallet_lines.withColumn("last_no", F.col("pallet_no")), iplans, sizes).drop("last_no")
+
+
+def size_runs(boxes: DataFrame, iplans: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Sizes as in ``pallet_specs``, with one row for all boxes from ``pallet_no`` to ``last_no``."""
     rows = iplans.select("invoice", "plan_file", "plan_line", "source_file", "row_no", "pallet",
                          "biwidt", "bileng", "bihigh", "bigrwt").join(sizes, ["source_file", "row_no"], "left")
     named = (rows.filter(F.col("pallet") != "-")
@@ -148,14 +153,14 @@ def pallet_specs(pallet_lines: DataFrame, iplans: DataFrame, sizes: DataFrame) -
              .groupBy("invoice", "pallet_no").agg(
                  F.max("pallet_width").alias("width"), F.max("pallet_length").alias("length"),
                  F.max("pallet_height").alias("height"), F.max("pallet_weight").alias("weight"))
-             .withColumn("pallet_type", F.lit("P")))
+             .withColumns({"pallet_type": F.lit("P"), "last_no": F.col("pallet_no")}))
     carton = rows.groupBy("invoice", "plan_file", "plan_line").agg(
         F.first("biwidt").alias("cw"), F.first("bileng").alias("cl"), F.first("bihigh").alias("ch"),
         F.first("bigrwt").alias("cg"))
-    boxes = (pallet_lines.filter(F.col("pallet_type") == "C")
+    boxes = (boxes.filter(F.col("pallet_type") == "C")
              .join(carton, ["invoice", "plan_file", "plan_line"], "left")
              .select("invoice", "pallet_no", F.col("cw").alias("width"), F.col("cl").alias("length"),
-                     F.col("ch").alias("height"), F.col("cg").alias("weight"), "pallet_type"))
+                     F.col("ch").alias("height"), F.col("cg").alias("weight"), "pallet_type", "last_no"))
     return named.unionByName(boxes)
 
 

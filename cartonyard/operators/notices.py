@@ -57,18 +57,21 @@ def dimension_runs(specs: DataFrame) -> DataFrame:
 
     Per invoice and pallet type, pallets in number order start a new run
     when the size changes or a number is skipped.  Sizes are centimetres.
-    A one-pallet run reads ``n-n``.
+    A one-pallet run reads ``n-n``.  With a column ``last_no`` a row stands for
+    all pallets from ``pallet_no`` to it.
     """
-    s = specs.select("invoice", "pallet_type", "pallet_no",
+    last_no = F.col("last_no" if "last_no" in specs.columns else "pallet_no")
+    s = specs.select("invoice", "pallet_type", "pallet_no", last_no.alias("last_no"),
                      *[F.floor(F.col(c)).cast("bigint").alias(c) for c in ("width", "length", "height")])
     w = Window.partitionBy("invoice", "pallet_type").orderBy("pallet_no")
     size = F.struct("width", "length", "height")
     new_run = (F.lag(size).over(w).isNull() | (F.lag(size).over(w) != size)
-               | (F.lag("pallet_no").over(w) != F.col("pallet_no") - 1))
+               | (F.lag("last_no").over(w) != F.col("pallet_no") - 1))
     runs = s.withColumn("_new", F.when(new_run, 1).otherwise(0)).withColumn(
         "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     g = runs.groupBy("invoice", "pallet_type", "_run").agg(
-        F.min("pallet_no").alias("first_no"), F.max("pallet_no").alias("last_no"), F.count("*").alias("pallets"),
+        F.min("pallet_no").alias("first_no"), F.max("last_no").alias("last_no"),
+        F.sum(F.coalesce(F.col("last_no") - F.col("pallet_no") + 1, F.lit(1))).alias("pallets"),
         F.first("width").alias("width"), F.first("length").alias("length"), F.first("height").alias("height"))
     line = F.row_number().over(Window.partitionBy("invoice").orderBy("pallet_type", "first_no"))
     return g.select("invoice", line.cast("bigint").alias("line_no"), "pallet_type", "first_no", "last_no",

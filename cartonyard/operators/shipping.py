@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartonyard.functions import rules as R
-from cartonyard.operators.tables import number_rows
+from cartonyard.operators.tables import number_rows, spread
 
 REVISION_ORDER = ("upddte", "file_name", "line_no")
 
@@ -94,25 +94,26 @@ def packed_rows(matched: DataFrame) -> DataFrame:
              F.col("_r.source_file").alias("source_file"), F.col("_r.row_no").alias("row_no"))
 
 
-def pallet_units(packed: DataFrame) -> DataFrame:
-    """One row per (pallet, packing row): a named pallet takes the row's
-    cartons; each loose carton is its own box ``C``, numbered 1.. per
-    invoice in (plan, row) order.  ``seq0`` is the unit's first position
-    within its packing row."""
-    named = packed.filter(F.col("pallet") != "-").select(
-        "invoice", "running_no", F.lit("P").alias("pallet_type"),
-        F.substring("pallet", 2, 10).try_cast("bigint").alias("pallet_no"),
-        "plan_file", "plan_line", "source_file", "row_no", F.col("ctn").alias("n"), F.lit(0).alias("seq0"))
-    loose = packed.filter(F.col("pallet") == "-")
-    before = Window.partitionBy("invoice").orderBy("plan_file", "plan_line", "source_file", "row_no") \
+def pallet_runs(packed: DataFrame) -> DataFrame:
+    """One row per packing row: its named pallet with ``n`` cartons, or its ``n``
+    boxes of one loose carton each, numbered from ``pallet_no`` on.
+
+    Boxes ``C`` count from 1 per invoice in (plan, row) order.
+    """
+    loose = F.col("pallet_type") == "C"
+    before = Window.partitionBy("invoice", "pallet_type").orderBy("plan_file", "plan_line", "source_file", "row_no") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    loose = loose.withColumn("_off", F.coalesce(F.sum("ctn").over(before), F.lit(0)))
-    boxes = (loose.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("ctn"))))
-             .select("invoice", "running_no", F.lit("C").alias("pallet_type"),
-                     (F.col("_off") + F.col("_k")).cast("bigint").alias("pallet_no"),
-                     "plan_file", "plan_line", "source_file", "row_no", F.lit(1).cast("bigint").alias("n"),
-                     (F.col("_k") - 1).alias("seq0")))
-    return named.unionByName(boxes)
+    first_box = F.coalesce(F.sum("ctn").over(before), F.lit(0)) + 1
+    return packed.withColumn("pallet_type", F.when(F.col("pallet") == "-", "C").otherwise("P")).select(
+        "invoice", "running_no", "pallet_type",
+        F.when(loose, first_box).otherwise(F.substring("pallet", 2, 10).try_cast("bigint")).alias("pallet_no"),
+        "plan_file", "plan_line", "source_file", "row_no", F.col("ctn").alias("n"))
+
+
+def box_runs(matched: DataFrame) -> DataFrame:
+    """The boxes of each packing row, from ``pallet_no`` to ``last_no``."""
+    return pallet_runs(packed_rows(matched)).filter("pallet_type = 'C'").select(
+        "invoice", "pallet_type", "pallet_no", "plan_file", "plan_line", (F.col("pallet_no") + F.col("n") - 1).alias("last_no"))
 
 
 def build_pallets(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,13 +123,18 @@ def build_pallets(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
     with its carton total and ``Pnnn``/``Cnnn`` label, and one line per
     pallet and plan with the cartons packed from that plan.
     """
-    units = pallet_units(packed_rows(matched))
+    runs = pallet_runs(packed_rows(matched))
+    named = runs.filter("pallet_type = 'P'")
+    boxes = spread(runs.filter("pallet_type = 'C'"), "invoice", "pallet_no").select(
+        "invoice", "pallet_type", F.explode(F.sequence("pallet_no", F.col("pallet_no") + F.col("n") - 1)).alias("pallet_no"),
+        "plan_file", "plan_line", F.lit(1).cast("bigint").alias("ctn"))
     label = F.concat(F.col("pallet_type"), R.numbered(F.col("pallet_no"), 3))
-    pallets = units.groupBy("invoice", "pallet_type", "pallet_no").agg(
-        F.sum("n").cast("bigint").alias("pallet_total")).select(
+    pallets = named.groupBy("invoice", "pallet_type", "pallet_no").agg(
+        F.sum("n").cast("bigint").alias("pallet_total")).unionByName(
+        boxes.select("invoice", "pallet_type", "pallet_no", F.col("ctn").alias("pallet_total"))).select(
         "invoice", "pallet_type", "pallet_no", label.alias("label"), "pallet_total")
-    lines = units.groupBy("invoice", "pallet_type", "pallet_no", "plan_file", "plan_line").agg(
-        F.sum("n").cast("bigint").alias("ctn")).withColumn("label", label)
+    lines = named.groupBy("invoice", "pallet_type", "pallet_no", "plan_file", "plan_line").agg(
+        F.sum("n").cast("bigint").alias("ctn")).unionByName(boxes).withColumn("label", label)
     return pallets, lines
 
 
@@ -144,16 +150,17 @@ def issue_tickets(matched: DataFrame, as_of, seed: int | Column = 1) -> DataFram
     gapless in (running number, invoice, pallet type, pallet, plan, row)
     order; ``seq`` numbers the tickets of each packing row.
     """
-    units = pallet_units(packed_rows(matched))
+    runs = pallet_runs(packed_rows(matched))
     order = ["running_no", "invoice", "pallet_type", "pallet_no", "plan_file", "plan_line", "source_file", "row_no"]
-    numbered = number_rows(units, "_first", order=order, group=["running_no", "invoice"], start=seed, weight="n")
-    tickets = numbered.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    numbered = number_rows(runs, "_first", order=order, group=["running_no", "invoice"], start=seed, weight="n")
+    tickets = spread(numbered, "invoice", "_first").withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    tickets = tickets.withColumn("pallet_no", F.col("pallet_no") + F.when(F.col("pallet_type") == "C", F.col("_k")).otherwise(0))
     year_digit = (F.year(F.lit(as_of).cast("date")) % 10).cast("string")
     number = (F.col("_first") + F.col("_k")).cast("string")
     return tickets.select(
         F.concat(F.lit("V"), year_digit, R.numbered(number, 8)).alias("ticket_no"), "invoice",
         F.concat(F.col("pallet_type"), R.numbered(F.col("pallet_no"), 3)).alias("label"),
-        "source_file", "row_no", (F.col("seq0") + F.col("_k") + 1).cast("bigint").alias("seq"),
+        "source_file", "row_no", (F.col("_k") + 1).cast("bigint").alias("seq"),
         "pallet_type", "pallet_no", "plan_file", "plan_line")
 
 

@@ -464,9 +464,10 @@ def invoice_state(spark: SparkSession, root: str, as_of: str = TICKET_AS_OF, see
     built = inv.orders_from_packing_list(iplans, w.consignee_book)
     pallets, pallet_lines = ship.build_pallets(matched)
     tickets = run.step(f"tickets-{as_of}-{seed}", lambda: ship.issue_tickets(matched, as_of, seed))
-    specs = inv.pallet_specs(pallet_lines, iplans, inv.packing_sizes(w.packing_rows))
+    sizes = inv.packing_sizes(w.packing_rows)
     return {"run": run, "tables": w, "matched": matched, "iplans": iplans, **built, "pallets": pallets,
-            "pallet_lines": pallet_lines, "tickets": tickets, "specs": specs,
+            "pallet_lines": pallet_lines, "tickets": tickets, "specs": inv.pallet_specs(pallet_lines, iplans, sizes),
+            "size_runs": inv.size_runs(ship.box_runs(matched), iplans, sizes),
             "pack_details": run.step(f"pack_details-{as_of}-{seed}", lambda: inv.issue_pack_details(tickets, iplans, w.grouping_rules))}
 
 
@@ -498,7 +499,7 @@ def stamp_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_runs(spark: SparkSession, root: str) -> DataFrame:
-    return notices.dimension_runs(invoice_state(spark, root)["specs"])
+    return notices.dimension_runs(invoice_state(spark, root)["size_runs"])
 
 
 def dimension_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,10 @@ import datetime as dt
 import re
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from cartonyard.operators import invoices as inv
+from cartonyard.operators import shipping as ship
 
 from .helpers import rows_of
 
@@ -247,3 +250,19 @@ def test_orders_from_packing_list_against_python(spark):
     assert rows_of(got.collect()) == rows_of(expected)
     counters = {(r["factory"], r["prefix_code"]): r["last_running_no"] for r in built["consignees"].collect()}
     assert counters == {("INJ", "K"): 12, ("AW", "W"): 1}
+
+
+def test_few_packing_rows_with_many_cartons_are_spread(spark):
+    rows = [("INV1", 1, "f", n, 100, "-" if n % 3 else f"P{n:03d}", "pl", n, True) for n in range(1, 31)]
+    matched = spark.createDataFrame(rows, "invoice string, running_no long, plan_file string, plan_line long, ctn long, "
+                                          "pallet string, source_file string, row_no long, is_matched boolean")
+    tickets = ship.issue_tickets(matched, "2022-07-01")
+    places = tickets.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(p["count"] for p in places) == 3000 and max(p["count"] for p in places) < 3000
+    boxes = sorted(tuple(r) for r in ship.box_runs(matched).select("plan_line", "pallet_no", "last_no").collect())
+    lines = [n for n in range(1, 31) if n % 3]
+    assert boxes == [(n, 100 * at + 1, 100 * at + 100) for at, n in enumerate(lines)]
+    pallets, _ = ship.build_pallets(matched)
+    assert pallets.count() == 2010
+    wanted = [f"V2{n:08d}" for n in range(1, 3001)]
+    assert [r.ticket_no for r in tickets.orderBy("pallet_type", "pallet_no", "seq").collect()] == wanted
