@@ -49,9 +49,9 @@ def ticket_scans(tickets: DataFrame, scans: DataFrame, cartons: DataFrame) -> Da
 
 def loaded_tickets(scans: DataFrame) -> DataFrame:
     """The carton that each scanned ticket holds: that of its latest accepted scan."""
-    held = F.max_by(F.struct("invoice", "serial_no", "lot_no", "pallet_out", "pieces", "scanned_ts", "scan_order"),
-                    "scan_order")
-    return scans.filter("reason IS NULL").groupBy("ticket_no").agg(held.alias("h")).select("ticket_no", "h.*")
+    held = F.max(F.struct("scan_order", "invoice", "serial_no", "lot_no", "pallet_out", "pieces"))  # scans differ in their order
+    return scans.filter("reason IS NULL").groupBy("ticket_no").agg(held.alias("h")).select(
+        "ticket_no", "h.invoice", "h.serial_no", "h.lot_no", "h.pallet_out", "h.pieces", "h.scan_order.scanned_ts", "h.scan_order")
 
 
 def loading_progress(tickets: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -70,10 +70,11 @@ def order_fulfilment(lines: DataFrame, plans: DataFrame, tickets: DataFrame, loa
     """
     records = O.distinct_records(plans).select(
         F.col("file_name").alias("plan_file"), F.col("line_no").alias("plan_line"), *O.LINE_KEY)
-    shipped = (tickets.select("ticket_no", "invoice", "plan_file", "plan_line")
-               .join(loaded.select("ticket_no", "serial_no"), "ticket_no", "left")
-               .join(records, ["plan_file", "plan_line"])
-               .groupBy(*O.LINE_KEY).agg(F.count("*").alias("packed"), F.count("serial_no").alias("loaded"),
+    per_record = (tickets.select("ticket_no", "invoice", "plan_file", "plan_line")
+                  .join(loaded.select("ticket_no", "serial_no"), "ticket_no", "left")
+                  .groupBy("plan_file", "plan_line", "invoice").agg(F.count("*").alias("packed"), F.count("serial_no").alias("loaded")))
+    shipped = (per_record.join(records, ["plan_file", "plan_line"])
+               .groupBy(*O.LINE_KEY).agg(F.sum("packed").alias("packed"), F.sum("loaded").alias("loaded"),
                                          F.count_distinct("invoice").alias("invoices")))
     counts = {name: F.coalesce(name, F.lit(0)).cast("bigint") for name in ("packed", "loaded", "invoices")}
     j = lines.select(*O.LINE_KEY, F.col("ctn").cast("decimal(18,3)").alias("ordered")).join(
