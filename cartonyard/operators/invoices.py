@@ -248,14 +248,19 @@ def resolve_scan_outs(scan_outs: DataFrame, pack_details: DataFrame, cartons: Da
     Records the carton, its lot and the outbound pallet; a ticket scanned
     twice keeps its latest scan.
     """
-    s = scan_outs.groupBy("ticket_no").agg(F.max_by(F.struct("serial_no", "pallet_out"), "scan_order").alias("_s")) \
+    return latest_scan_outs(scan_outs, pack_details, cartons).drop("scan_order")
+
+
+def latest_scan_outs(scan_outs: DataFrame, pack_details: DataFrame, cartons: DataFrame) -> DataFrame:
+    """As ``resolve_scan_outs``, with the ``scan_order`` of the scan that each ticket keeps."""
+    s = scan_outs.groupBy("ticket_no").agg(F.max_by(F.struct("serial_no", "pallet_out", "scan_order"), "scan_order").alias("_s")) \
         .select("ticket_no", "_s.*")
     c = cartons.select(F.col("runningno").alias("serial_no"), "lotno", "partno")
     j = s.join(pack_details.select("ticket_no", "invoice", "pono", F.col("partno").alias("ticket_part")),
                "ticket_no", "left").join(c, "serial_no", "left")
     return j.select("ticket_no", "invoice", "pono", F.col("serial_no").alias("carton_id"), "lotno",
                     F.col("pallet_out").alias("pl_out_no"),
-                    (F.col("partno") == F.col("ticket_part")).alias("part_matches"))
+                    (F.col("partno") == F.col("ticket_part")).alias("part_matches"), "scan_order")
 
 
 def link_addresses(sheet: DataFrame, consignees: DataFrame) -> DataFrame:

@@ -28,11 +28,8 @@ def stream_scan_outs(spark: SparkSession, queue_path: str, pack_details: DataFra
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scans = batch.withColumn("scan_order", F.struct("scan_ts", "event_id"))
-        resolved = inv.resolve_scan_outs(scans, pack_details, cartons)
-        last = scans.groupBy("ticket_no").agg(F.max("scan_order").alias("_o"))
-        write_batch(resolved.join(last, "ticket_no").select(
-            *[c for c in resolved.columns], F.col("_o.scan_ts").alias("scan_ts"), F.col("_o.event_id").alias("event_id")),
-            out_dir, batch_id)
+        resolved = inv.latest_scan_outs(scans, pack_details, cartons)
+        write_batch(resolved.select("*", "scan_order.scan_ts", "scan_order.event_id").drop("scan_order"), out_dir, batch_id)
 
     events = read_stream(spark, queue_path, schema, files_per_batch).dropDuplicates(["event_id"])
     run_to_end(events.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
