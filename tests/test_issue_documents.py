@@ -266,3 +266,12 @@ def test_few_packing_rows_with_many_cartons_are_spread(spark):
     assert pallets.count() == 2010
     wanted = [f"V2{n:08d}" for n in range(1, 3001)]
     assert [r.ticket_no for r in tickets.orderBy("pallet_type", "pallet_no", "seq").collect()] == wanted
+
+
+def test_latest_scan_out_of_a_ticket_keeps_its_order(spark):
+    scans = spark.createDataFrame([("V1", "S1", "-", (1, 7)), ("V1", "S2", "P9", (2, 3)), ("V2", "S1", "-", (1, 8))],
+                                  "ticket_no string, serial_no string, pallet_out string, scan_order struct<at: long, id: long>")
+    details = spark.createDataFrame([("V1", "I1", "PO1", "A"), ("V2", "I1", "PO1", "A")], "ticket_no string, invoice string, pono string, partno string")
+    cartons = spark.createDataFrame([("S1", "L1", "A"), ("S2", "L2", "B")], "runningno string, lotno string, partno string")
+    found = inv.latest_scan_outs(scans, details, cartons).select("ticket_no", "carton_id", "lotno", "pl_out_no", "part_matches", "scan_order.id")
+    assert sorted(map(tuple, found.collect())) == [("V1", "S2", "L2", "P9", False, 3), ("V2", "S1", "L1", "-", True, 8)]
