@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import sys
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -173,13 +173,17 @@ class Vocabulary(dict):
     def __init__(self, rank_file: bytes, pattern: str):
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.pair_ranks = PairRanks(self.ranks)
         self.split = regex.compile(pattern).findall
         tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.binary())
 
+    @cached_property
+    def pair_ranks(self) -> PairRanks:
+        """Made by the first text, as decoding needs none."""
+        return PairRanks(self.ranks)
+
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode()
         whole = self.ranks.get(raw)
@@ -236,7 +240,7 @@ class ByteBpe:
         self.pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a text as an array of integers."""
+        """The ids of a text as an array of integers, computed once however often they are used."""
         rank_file, pattern = self.rank_file, self.pattern
 
         @F.arrow_udf("array<int>")
@@ -246,7 +250,7 @@ class ByteBpe:
             done = [words.encode(part) for part in chunks(texts)]
             return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
-        return encoded(text)
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for; null gives no bytes."""

@@ -45,6 +45,13 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark, odd_rows, od
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_ids_that_are_used_twice_are_encoded_once(spark):
+    bpe = ByteBpe(spark, RANKS)
+    ids = spark.createDataFrame([("one text",)], "text string").select(bpe.encode("text").alias("ids"))
+    used = ids.select(F.size("ids"), F.array_join(F.col("ids").cast("array<string>"), " "), bpe.decode("ids"))
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("encoded(") == 1
+
+
 def test_token_counts_equal_the_library(spark, odd_rows):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     for row in odd_rows.withColumn("n", token_count(spark, "text", PIECES)).collect():
