@@ -93,7 +93,7 @@ def estimated_similarity():
         a, b = (side.flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS) for side in (left, right))
         return pa.array(((a == b).mean(axis=1) - CHANCE) / (1 - CHANCE), pa.float64())
 
-    return estimated
+    return estimated.asNondeterministic()  # else it is computed twice, for the filter and for the result
 
 
 def neighbours(mates: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonyard.llm.shared import MIX, stored
+from cartonyard.llm.shared import MIX, remember, stored
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -179,6 +179,7 @@ def cut(length: int, gram: int):
 
     @F.arrow_udf("array<struct<first: int, starts: int, key: bigint, twice: boolean, content: bigint>>")
     def stretched(texts: pa.Array) -> pa.Array:
+        remember("repeats")
         ends, columns = [0], [[] for _ in fields]
         for text in texts:
             data = text.as_py() or b""
@@ -206,6 +207,7 @@ def sort_stretches(length: int):
                                           ["key", "content", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember("repeats")
         held, size = ([], [], [], []), 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
@@ -226,6 +228,7 @@ def slices(length: int):
 
     @F.arrow_udf("array<binary>")
     def sliced(texts: pa.Array, firsts: pa.Array, starts: pa.Array) -> pa.Array:
+        remember("repeats")
         return pa.array([[text[a : a + n + length - 1] for a, n in zip(first, number)] for text, first, number in
                          zip(texts.to_pylist(), firsts.to_pylist(), starts.to_pylist())], pa.list_(pa.binary()))
 
@@ -297,10 +300,11 @@ def strip(length: int):
 
     @F.arrow_udf("struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     def run(texts: pa.Array, found: pa.Array) -> pa.Array:
+        remember("repeats")
         columns = list(zip(*(stripped(t.as_py(), f.as_py()) for t, f in zip(texts, found)))) or [(), (), ()]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
 
-    return run
+    return run.asNondeterministic()  # else Spark runs it anew, in a further Python worker, for each use of its result
 
 
 def as_text(data: Column | str) -> Column:
@@ -308,9 +312,10 @@ def as_text(data: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def text(data: pa.Array) -> pa.Array:
+        remember("repeats")
         return pa.array([None if d is None else d.decode("utf-8", "ignore") for d in data.to_pylist()], pa.string())
 
-    return text(data)
+    return text.asNondeterministic()(data)
 
 
 def without_repeats(df: DataFrame, key: str, text: str, length: int = 200, within: str | None = None,

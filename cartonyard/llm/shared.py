@@ -62,8 +62,8 @@ def broadcast(spark: SparkSession, value):
 _remembered: dict[str, Callable[[], None]] = {}
 
 
-def remember(operator: str, forget: Callable[[], None]) -> None:
-    """Say that ``operator`` keeps things in this Python worker, which ``forget`` drops.
+def remember(operator: str, forget: Callable[[], None] = lambda: None) -> None:
+    """Say that ``operator`` works in this Python worker now; what it keeps there ``forget`` drops.
 
     Spark hands a worker from one stage to the next.  What other operators
     kept is dropped here, so that a job of many stages needs no more memory

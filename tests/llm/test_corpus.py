@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from cartonyard.llm.near_duplicates import beside_pivots, joining_pairs, links_to_pivots, near_duplicates
-from cartonyard.llm.repeats import sorted_suffixes, without_repeats
+from cartonyard.llm.repeats import as_text, sorted_suffixes, without_repeats
 from cartonyard.llm.virtual_slots import SlotMap, edit_map
 
 SCHEMA = "doc_id long, text string, a string, node string"  # two columns with names that the operators use themselves
@@ -80,6 +80,13 @@ def test_groups_equal_those_of_all_pairs(spark, copied_texts, size):
     assert {(row.doc_id, row.n_shingles, row.component_id) for row in got} == {(i, len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_what_is_left_of_a_text_is_computed_once(spark, copied_texts):
+    found = without_repeats(table(spark, copied_texts), "doc_id", "text")
+    left = found.withColumn("left", as_text("repeats.kept")).where("repeats.n_removed = 0 OR left <> ''").select("doc_id", "left")
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("[run(cast(text"), plan.count("[text(")) == (1, 1)
+
+
 def test_a_link_to_a_pivot_with_shingles_of_its_own_is_found(spark):
     sets = spark.createDataFrame([(1, list(range(100))), (2, [*range(90), *range(200, 210)])], "node long, found array<long>")
     parted = spark.createDataFrame([(7, 1, 2, 1, 1, 1), (7, 2, 2, 2, 1, 1)],
