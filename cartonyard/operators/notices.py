@@ -8,10 +8,19 @@ of one invoice is assembled in one place, and an invoice is bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cartonyard.functions import rules as R
+from cartonyard.operators.tables import spread
 
 # Constant fields of the notice records.
 NOTICE_TITLE = "000"
@@ -199,14 +208,53 @@ def documents(notice_lines: DataFrame) -> DataFrame:
     return g.select("invoice", F.array_join(F.transform("_l", lambda x: x["line"]), "\n").alias("text"))
 
 
+def _folder_name(invoice: str | None) -> str:
+    """The folder of an invoice's document, named as Spark names and reads back the folders of a column ``invoice``."""
+    name = re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda found: f"%{ord(found[0]):02X}", invoice or "")
+    return f"invoice={name or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of the shared storage at ``path``, and the path there."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+
+
 def write_documents(docs: DataFrame, path: str, tasks: int | None = None) -> None:
-    """Write one text file per invoice under ``invoice=<number>/``, ending in a
+    """Write one text file per invoice, ``invoice=<number>/notice.txt``, ending in a
     newline, replacing only the invoices being written.
 
-    Each invoice's text goes to exactly one task.  Writing many small files
-    waits on storage more than on the processor, so by default four write
-    tasks per core keep the file creations overlapping.
+    The tasks write the files straight to the shared storage and give each its
+    name once it is whole, so a repeated task changes nothing and the driver
+    neither moves nor lists any.  Writing many small files waits on storage
+    more than on the processor, so by default there are four tasks per core.
     """
+    def write(rows: Iterator[Row]) -> None:
+        storage, root = _file_system(path)
+        for row in rows:
+            folder = f"{root}/{_folder_name(row.invoice)}"
+            storage.create_dir(folder)
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            with storage.open_output_stream(unfinished) as file:
+                file.write(f"{row.text or ''}\n".encode())
+            storage.move(unfinished, f"{folder}/notice.txt")
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # so executors need not have the package
     n = tasks or docs.sparkSession.sparkContext.defaultParallelism * 4
-    (docs.repartition(n, "invoice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", "\n").partitionBy("invoice").text(path))
+    docs.select("invoice", "text").repartition(n, "invoice").foreachPartition(write)
+
+
+def read_documents(invoices: DataFrame, path: str) -> DataFrame:
+    """The files that ``write_documents`` left under ``path`` for each of ``invoices``: invoice, file, text."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _file_system(path)
+        for batch in batches:
+            for invoice in batch.column("invoice").to_pylist():
+                found = storage.get_file_info(fs.FileSelector(f"{root}/{_folder_name(invoice)}", allow_not_found=True))
+                for file in (x for x in found if not x.base_name.startswith((".", "_"))):
+                    with storage.open_input_stream(file.path) as stream:
+                        text = stream.read().decode()
+                    yield pa.RecordBatch.from_pydict({"invoice": [invoice], "file": [file.path], "text": [text]}, schema)
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    schema = pa.schema([("invoice", pa.string()), ("file", pa.string()), ("text", pa.string())])
+    return spread(invoices.select("invoice").distinct(), "invoice").mapInArrow(read, "invoice string, file string, text string")

@@ -574,9 +574,11 @@ def write_documents(spark: SparkSession, root: str) -> DataFrame:
     """Writes the notices of all complete invoices under the session's checkpoint folder and reads them back."""
     from pyspark.sql import functions as F
     folder = _state(spark, "documents", root)
-    notices.write_documents(notices.documents(_notices(spark, root)), folder)
-    return (spark.read.text(folder).withColumn("file", F.input_file_name())
-            .groupBy("invoice").agg(F.count("*").alias("lines"), F.count_distinct("file").alias("files")))
+    notes = _notices(spark, root)
+    notices.write_documents(notices.documents(notes), folder)
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n")))  # each ends in a newline
+    return (notices.read_documents(notes, folder).withColumn("lines", lines.cast("bigint"))
+            .groupBy("invoice").agg(F.sum("lines").alias("lines"), F.count("*").alias("files")))
 
 
 def _picks(scans: DataFrame) -> DataFrame:
