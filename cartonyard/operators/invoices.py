@@ -35,7 +35,7 @@ def invoice_plans(matched: DataFrame, plans: DataFrame) -> DataFrame:
         F.col("file_name").alias("plan_file"), F.col("line_no").alias("plan_line"), *PLAN_FIELDS)
     m = matched.filter("is_matched").select("invoice", "running_no", "ship_date", "ship_type", "source_file",
                                             "row_no", "pallet", "ctn", "plan_file", "plan_line")
-    j = m.join(recs, ["plan_file", "plan_line"])
+    j = m.join(recs.hint("merge"), ["plan_file", "plan_line"])  # the records are dealt out by this key already
     factory = R.factory_of_file("plan_file")
     return j.withColumns({"factory": factory, "zone": R.shipping_zone(factory, F.col("pono"), F.col("bioabt")),
                           "order_type": R.order_type("reasoncd")})
@@ -84,7 +84,7 @@ def orders_from_packing_list(iplans: DataFrame, consignees: DataFrame) -> dict[s
     counts = lines.groupBy("invoice").agg(
         F.count_distinct(F.struct(*INVOICE_ORDER_KEY[1:])).alias("orders"), F.count("*").alias("lines"),
         F.sum("required_ctn").alias("required_ctn"), F.sum("packed_ctn").alias("packed_ctn"))
-    inv = head.join(book, ["factory", "biac", "bishpc"], "left").join(counts, "invoice", "left")
+    inv = head.join(book, ["factory", "biac", "bishpc"], "left").join(counts.hint("merge"), "invoice", "left")
     day = F.col("ship_date")
     run4 = R.numbered(F.col("running_no"), 4)
     terms = R.shipping_terms(F.col("ship_type"), F.col("zone"))
@@ -147,7 +147,7 @@ def pallet_specs(pallet_lines: DataFrame, iplans: DataFrame, sizes: DataFrame) -
 def size_runs(boxes: DataFrame, iplans: DataFrame, sizes: DataFrame) -> DataFrame:
     """Sizes as in ``pallet_specs``, with one row for all boxes from ``pallet_no`` to ``last_no``."""
     rows = iplans.select("invoice", "plan_file", "plan_line", "source_file", "row_no", "pallet",
-                         "biwidt", "bileng", "bihigh", "bigrwt").join(sizes, ["source_file", "row_no"], "left")
+                         "biwidt", "bileng", "bihigh", "bigrwt").join(sizes.hint("merge"), ["source_file", "row_no"], "left")
     named = (rows.filter(F.col("pallet") != "-")
              .withColumn("pallet_no", F.substring("pallet", 2, 10).try_cast("bigint"))
              .groupBy("invoice", "pallet_no").agg(
@@ -158,7 +158,7 @@ def size_runs(boxes: DataFrame, iplans: DataFrame, sizes: DataFrame) -> DataFram
         F.first("biwidt").alias("cw"), F.first("bileng").alias("cl"), F.first("bihigh").alias("ch"),
         F.first("bigrwt").alias("cg"))
     boxes = (boxes.filter(F.col("pallet_type") == "C")
-             .join(carton, ["invoice", "plan_file", "plan_line"], "left")
+             .join(carton.hint("merge"), ["invoice", "plan_file", "plan_line"], "left")
              .select("invoice", "pallet_no", F.col("cw").alias("width"), F.col("cl").alias("length"),
                      F.col("ch").alias("height"), F.col("cg").alias("weight"), "pallet_type", "last_no"))
     return named.unionByName(boxes)
@@ -174,7 +174,7 @@ def issue_pack_details(tickets: DataFrame, iplans: DataFrame, rules: DataFrame)
     """One pack detail per ticket: PO, part, standard pack as quantity, pallet label and the PO's order group."""
     p = O.with_order_group(iplans.select("invoice", "plan_file", "plan_line", "pono", "partno", "bistdp", "bishpc")
                            .dropDuplicates(["invoice", "plan_file", "plan_line"]), rules)
-    return tickets.join(p, ["invoice", "plan_file", "plan_line"], "left").select(
+    return tickets.join(p.hint("shuffle_hash"), ["invoice", "plan_file", "plan_line"], "left").select(
         "ticket_no", "invoice", "pono", "partno", F.col("bistdp").alias("qty"), "label", "seq",
         "order_group")
 
@@ -279,7 +279,7 @@ def ticket_details(tickets: DataFrame, iplans: DataFrame, bound: DataFrame | Non
     """Tickets with their PO, part, name, pack and, once bound, carton and lot."""
     p = iplans.select("invoice", "plan_file", "plan_line", "pono", "partno", "partname",
                       F.col("bistdp").alias("qty")).dropDuplicates(["invoice", "plan_file", "plan_line"])
-    t = tickets.join(p, ["invoice", "plan_file", "plan_line"], "left")
+    t = tickets.join(p.hint("shuffle_hash"), ["invoice", "plan_file", "plan_line"], "left")
     if bound is None:
         return t.withColumns({"carton_id": F.lit(None).cast("string"), "lot_no": F.lit(None).cast("string")})
-    return t.join(bound.select("ticket_no", "carton_id", "lot_no"), "ticket_no", "left")
+    return t.join(bound.select("ticket_no", "carton_id", "lot_no").hint("merge"), "ticket_no", "left")

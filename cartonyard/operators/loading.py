@@ -41,7 +41,7 @@ def ticket_scans(tickets: DataFrame, scans: DataFrame, cartons: DataFrame) -> Da
     c = cartons.select(F.col("runningno").alias("serial_no"), F.col("lotno").alias("lot_no"),
                        F.coalesce("palletkey", F.lit("-")).alias("pallet_out"),
                        F.col("receivingquantity").alias("pieces"), F.lit(True).alias("known"))
-    j = scans.dropDuplicates(["scan_id"]).join(t, BOX, "left").join(c, "serial_no", "left")
+    j = scans.dropDuplicates(["scan_id"]).join(t.hint("merge"), BOX, "left").join(c.hint("merge"), "serial_no", "left")
     reason = (F.when(F.col("ticket_no").isNull(), "no ticket for this box")
               .when(F.col("known").isNull(), "no such carton"))
     return j.withColumns({"reason": reason, "scan_order": F.struct("scanned_ts", "scan_id")}).drop("known")
@@ -56,7 +56,7 @@ def loaded_tickets(scans: DataFrame) -> DataFrame:
 
 def loading_progress(tickets: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per invoice: its tickets, those that hold a carton, their pieces and the last scan."""
-    j = tickets.select("ticket_no", "invoice").join(loaded.drop("invoice"), "ticket_no", "left")
+    j = tickets.select("ticket_no", "invoice").join(loaded.drop("invoice").hint("merge"), "ticket_no", "left")
     return j.groupBy("invoice").agg(
         F.count("*").alias("tickets"), F.count("serial_no").alias("scanned"),
         F.coalesce(F.sum("pieces"), F.lit(0)).cast("decimal(18,3)").alias("pieces"),

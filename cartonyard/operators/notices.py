@@ -4,6 +4,10 @@ ranges, and one text document per invoice.
 Records are built as columns (``rpad``/``lpad`` cut to width), so every
 record of every invoice is rendered in parallel; only the final document
 of one invoice is assembled in one place, and an invoice is bounded.
+
+Records are numbered within their invoice, so both sides of a join with the
+invoices are dealt out by invoice: that needs no further shuffle, and no task
+and not the driver ever holds all invoices.
 """
 
 from __future__ import annotations
@@ -123,7 +127,7 @@ def notice_headers(invoices: DataFrame) -> DataFrame:
 def notice_summaries(invoices: DataFrame, lines: DataFrame, as_of) -> DataFrame:
     """``AV01``: loading notes, total cartons and operator, 189 characters."""
     total = lines.groupBy("invoice").agg(F.sum("required_ctn").alias("_ctn"))
-    j = invoices.join(total, "invoice", "left")
+    j = invoices.join(total.hint("shuffle_hash"), "invoice", "left")
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("AV01"), txt(F.lit(NOTICE_BLANK), 50), txt(F.concat(F.lit("LOADING AT "), F.col("loading_area")), 50),
@@ -137,7 +141,7 @@ def notice_pallet_lines(invoices: DataFrame, tickets: DataFrame, as_of) -> DataF
     """``AW00``: cartons and pieces per (pallet, part, PO, pack), in that order, 130 characters."""
     g = tickets.groupBy("invoice", "pallet_type", "pallet_no", "partno", "pono", F.col("qty").alias("pack")).agg(
         F.count("*").alias("ctn"))
-    j = g.join(invoices.select("invoice", "biac", "zone_code", "ship_type", "operator"), "invoice")
+    j = g.join(invoices.select("invoice", "biac", "zone_code", "ship_type", "operator").hint("shuffle_hash"), "invoice")
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("AW00"), txt("invoice", 10), txt("biac", 8), txt("zone_code", 10), txt("partno", 25), txt("pono", 15),
@@ -152,7 +156,7 @@ def notice_pallet_lines(invoices: DataFrame, tickets: DataFrame, as_of) -> DataF
 def notice_cartons(invoices: DataFrame, tickets: DataFrame, as_of) -> DataFrame:
     """``BH00``: one 160-character record per ticket; lot and serial are ``.``
     until the ticket is scanned to a carton."""
-    j = tickets.join(invoices.select("invoice", "biac", "ship_date", "operator"), "invoice")
+    j = tickets.join(invoices.select("invoice", "biac", "ship_date", "operator").hint("shuffle_hash"), "invoice")
     day, time = _stamp(as_of)
     line = F.concat(
         F.lit("BH00"), txt("biac", 8), txt("invoice", 10), txt(F.date_format("ship_date", "yyyyMMdd"), 8),
@@ -166,7 +170,7 @@ def notice_cartons(invoices: DataFrame, tickets: DataFrame, as_of) -> DataFrame:
 
 def notice_sizes(invoices: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     """``BR00``: one 120-character size record per run of equal pallets."""
-    j = runs.join(invoices.select("invoice", "operator"), "invoice")
+    j = runs.join(invoices.select("invoice", "operator").hint("shuffle_hash"), "invoice")
     day, time = _stamp(as_of)
     numbers = F.concat("pallet_type", F.lit("/NO."), "range")
     line = F.concat(

@@ -71,9 +71,13 @@ def latest_plan_per_match_key(plans: DataFrame) -> DataFrame:
 
 
 def matched_rows(cleaned: DataFrame, plans: DataFrame) -> DataFrame:
-    """Every cleaned packing row with at most one plan and ``is_matched``."""
+    """Every cleaned packing row with at most one plan and ``is_matched``.
+
+    Both sides are dealt out by the match key, which the plans already are, so
+    neither has to fit into every task however well its file is compressed.
+    """
     keys = ["customer", "ship_type", "ship_date", "pono", "partno"]
-    j = cleaned.join(latest_plan_per_match_key(plans), keys, "left")
+    j = cleaned.join(latest_plan_per_match_key(plans).hint("merge"), keys, "left")
     return j.withColumn("is_matched", F.col("plan_file").isNotNull())
 
 

@@ -552,7 +552,7 @@ def _notices(spark: SparkSession, root: str) -> DataFrame:
 
     def lines() -> DataFrame:
         complete = loading.loading_progress(built["tickets"], loaded).filter("is_complete").select("invoice")
-        return outbound.notice_lines(built, loaded, complete, built["tables"].territories, NOTICE_AS_OF)
+        return outbound.notice_lines(built["run"], built, loaded, complete, built["tables"].territories, NOTICE_AS_OF)
 
     notes, rejects = notices.split_unsendable(built["run"].step("rendered", lines))
     built["run"].step("unsendable", lambda: rejects)
