@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import sys
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -26,7 +27,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cartonyard.llm.shared import broadcast, chunks, read_bytes, remember
+from cartonyard.llm.shared import broadcast, chunks, free_memory, read_bytes, remember
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -240,15 +241,23 @@ class ByteBpe:
         self.pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a text as an array of integers, computed once however often they are used."""
+        """The ids of a text as an array of integers, computed once however often they are used.
+
+        A task forgets the pieces that it learnt when it ends; only the vocabulary stays in the worker.
+        """
         rank_file, pattern = self.rank_file, self.pattern
 
         @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             remember("byte_bpe", vocabulary.cache_clear)
             words = vocabulary(rank_file.value, pattern)
-            done = [words.encode(part) for part in chunks(texts)]
-            return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            try:
+                for texts in batches:
+                    done = [words.encode(part) for part in chunks(texts)]
+                    yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            finally:  # the worker may stay idle from now on
+                words.clear()
+                free_memory()
 
         return encoded.asNondeterministic()(text)
 

@@ -59,6 +59,15 @@ def broadcast(spark: SparkSession, value):
     return spark.sparkContext.broadcast(value)
 
 
+def free_memory() -> None:
+    """Give the memory that this Python worker no longer uses back to the machine."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have this
+    if give_back:
+        give_back(0)
+
+
 _remembered: dict[str, Callable[[], None]] = {}
 
 
@@ -74,11 +83,7 @@ def remember(operator: str, forget: Callable[[], None] = lambda: None) -> None:
             drop()
         _remembered.clear()
         _remembered[operator] = forget
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have this
-        if give_back:
-            give_back(0)
+        free_memory()
 
 
 class WordHashes(dict):

@@ -52,6 +52,18 @@ def test_ids_that_are_used_twice_are_encoded_once(spark):
     assert used._jdf.queryExecution().optimizedPlan().toString().count("encoded(") == 1
 
 
+def test_a_task_leaves_no_learnt_pieces_in_its_worker(spark, odd_rows):
+    bpe = ByteBpe(spark, RANKS)
+    rank_file, pattern = bpe.rank_file, bpe.pattern
+
+    @F.arrow_udf("long")
+    def held(ids: pa.Array) -> pa.Array:
+        return pa.array([len(vocabulary(rank_file.value, pattern))] * len(ids), pa.int64())
+
+    assert odd_rows.select(bpe.encode("text").alias("ids")).where("size(ids) > 0").count() > 0
+    assert {row[0] for row in odd_rows.select(held("doc_id")).collect()} == {0}
+
+
 def test_token_counts_equal_the_library(spark, odd_rows):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     for row in odd_rows.withColumn("n", token_count(spark, "text", PIECES)).collect():
